@@ -34,13 +34,13 @@ def utc_hour_start(ts) -> Column:
 def mdy_date(text) -> Column:
     """Date from ``M/d/yyyy`` text (padding optional); NULL when not a real date."""
     t = _col(text)
-    return F.when(t.rlike(MDY_PATTERN), F.try_to_date(t, F.lit("M/d/yyyy")))
+    return F.when(t.rlike(MDY_PATTERN), F.try_to_date(t, "M/d/yyyy"))
 
 
 def compact_date(code) -> Column:
     """Date from a ``yyyyMMdd`` number or text; NULL when not a real date."""
     t = _col(code).cast("string")
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def post_time(text) -> Column:

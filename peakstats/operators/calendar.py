@@ -20,8 +20,10 @@ def missing_days(df: DataFrame, keys: Sequence[str], day: str, span: str = "enti
     if span == "entity":
         spans = present.groupBy(*keys).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
     elif span == "table":
-        bounds = present.agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-        spans = present.select(*keys).dropDuplicates().crossJoin(F.broadcast(bounds))
+        # The table-wide span is two scalar subqueries evaluated once.
+        lo = present.select(F.min(day)).scalar()
+        hi = present.select(F.max(day)).scalar()
+        spans = present.select(*keys).dropDuplicates().select(*keys, lo.alias("_lo"), hi.alias("_hi"))
     else:
         raise ValueError("span must be 'entity' or 'table'")
     calendar = spans.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(day))

@@ -70,7 +70,7 @@ def _convert(raw: Column, kind: T.DataType) -> Column:
         as_int = raw.try_cast(kind)
         return F.coalesce(as_int, raw.try_cast("double").try_cast(kind))
     if isinstance(kind, T.DateType):
-        return F.coalesce(F.try_to_date(F.substring_index(raw, "T", 1)), F.try_to_date(raw, F.lit("M/d/yyyy")))
+        return F.coalesce(F.try_to_date(F.substring_index(raw, "T", 1)), F.try_to_date(raw, "M/d/yyyy"))
     return raw.try_cast(kind)
 
 
