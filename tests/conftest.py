@@ -29,12 +29,10 @@ def data_root() -> str:
     return _data_root()
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def tables_dir(request, data_root) -> str:
-    """Table folders the oracle comparisons run on: a regular scale and the odd-rows copy."""
-    if request.param == "odd":
-        return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-            if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    """Table folders the SQL comparisons run on: the smallest scale and the copy with nulls,
+    repeated rows and repeated keys."""
     return os.path.join(data_root, request.param)
 
 

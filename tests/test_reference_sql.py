@@ -1,0 +1,32 @@
+"""Every query that carries reference SQL must return the same rows as DuckDB running that
+SQL over the same parquet tables (a regular scale and a copy full of odd rows)."""
+
+import importlib
+
+import pytest
+
+from tests.oracle import assert_matches
+
+MODULES = ["provinces", "regions", "world", "counties", "states", "tweets"]
+
+
+def _pairs():
+    for name in MODULES:
+        module = importlib.import_module(f"peakstats.plans.{name}")
+        for attr in sorted(dir(module)):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                fn = getattr(module, attr[:-4].lower(), None)
+                if callable(fn):
+                    yield pytest.param(fn, getattr(module, attr), id=f"{name}.{fn.__name__}")
+
+
+PAIRS = list(_pairs())
+
+
+def test_every_module_has_reference_sql():
+    assert len(PAIRS) >= 55
+
+
+@pytest.mark.parametrize("fn,sql", PAIRS)
+def test_matches_reference_sql(spark, tables_dir, fn, sql):
+    assert_matches(fn(spark, tables_dir), sql, tables_dir)
