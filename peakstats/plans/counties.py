@@ -68,7 +68,12 @@ def clean_county_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated county reports with daily new cases and deaths: each minus the value of
     the county's nearest earlier report with a non-null value (the value itself when there
     is none); NULL when the value itself is null."""
-    rows = distinct_rows(_reports(spark, tables_dir), _ROW_KEY)
+    return clean_county_reports_of(_reports(spark, tables_dir))
+
+
+def clean_county_reports_of(reports: DataFrame) -> DataFrame:
+    """``clean_county_reports`` over a DataFrame of county reports."""
+    rows = distinct_rows(reports, _ROW_KEY)
     w = Window.partitionBy(*COUNTY).orderBy("report_date").rowsBetween(Window.unboundedPreceding, -1)
 
     def new(value: str):
@@ -136,7 +141,12 @@ COUNTY_MONTH_TRUNCATED_SUMS_SQL = f"WITH {_TRUNC_SUMS_CTE} SELECT county, month,
 def peak_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per county name, the month of year with the largest positive summed last-field value
     (ties: earliest month); 0 when no month has a positive sum."""
-    sums = county_month_truncated_sums(spark, tables_dir)
+    return peak_month_of(_reports(spark, tables_dir))
+
+
+def peak_month_of(reports: DataFrame) -> DataFrame:
+    """``peak_month`` over a DataFrame of county reports."""
+    sums = month_truncated_sums_of(reports)
     return top_with_default(sums, ["county"], "total", "month", 0, 0,
                             tie_order=[F.col("month").asc()]).select("county", "month")
 
@@ -150,7 +160,12 @@ SELECT county, CASE WHEN total > 0 THEN month ELSE 0 END AS month FROM (
 
 def peak_month_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-county peak month as text lines: key = county, value = month (0-12), sorted by key."""
-    return peak_month(spark, tables_dir).select(
+    return peak_month_text_lines_of(_reports(spark, tables_dir))
+
+
+def peak_month_text_lines_of(reports: DataFrame) -> DataFrame:
+    """``peak_month_text_lines`` over a DataFrame of county reports."""
+    return peak_month_of(reports).select(
         F.col("county").alias("key"), F.col("month").cast("string").alias("value")).orderBy("key")
 
 

@@ -66,7 +66,12 @@ FROM top ORDER BY day
 def icu_share_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily intensive-care leader rendered as text lines: key = day as yyyy-MM-dd,
     value = region, a comma and the share in Java float style; sorted by key."""
-    top = top_icu_share(spark, tables_dir)
+    return icu_share_text_lines_of(_reports(spark, tables_dir))
+
+
+def icu_share_text_lines_of(reports: DataFrame) -> DataFrame:
+    """``icu_share_text_lines`` over a DataFrame of region reports."""
+    top = top_icu_share_of(reports)
     return top.select(F.date_format("day", "yyyy-MM-dd").alias("key"),
                       F.concat(F.col("region_name"), F.lit(","), float_text("ratio")).alias("value")
                       ).orderBy("key")
@@ -75,7 +80,12 @@ def icu_share_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch merge: the latest report per region and day, resolving late corrections."""
-    return latest_region_reports_of(_reports(spark, tables_dir)).select(
+    return region_latest_of(_reports(spark, tables_dir))
+
+
+def region_latest_of(reports: DataFrame) -> DataFrame:
+    """``region_latest`` over a DataFrame of region reports."""
+    return latest_region_reports_of(reports).select(
         "region_code", "day", "region_name", "intensive_care", "total_hospitalized",
         "new_positive", "total_positive", "deaths", "tests_performed")
 

@@ -71,7 +71,12 @@ SELECT user_location, day, count(*)::BIGINT AS posts FROM v GROUP BY user_locati
 def peak_tweet_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each user location (exact text, null included), the day with the most posts
     (ties: earliest day)."""
-    counts = tweet_counts_by_location_day(spark, tables_dir)
+    return peak_tweet_day_of(_posts(spark, tables_dir))
+
+
+def peak_tweet_day_of(posts: DataFrame) -> DataFrame:
+    """``peak_tweet_day`` over a DataFrame of posts."""
+    counts = location_day_counts_of(posts)
     return top_per_group(counts, ["user_location"], [F.col("posts").desc(), F.col("day").asc()]) \
         .select("user_location", "day")
 
@@ -301,10 +306,23 @@ def user_profiles_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per author: the profile fields of the author's most recently ingested post
     (ties: largest tweet_id) and the number of distinct posts. A single partial-then-final
     aggregation, so a very active account never lands in one task whole."""
-    posts = distinct_posts(_posts(spark, tables_dir))
-    latest = F.max_by(F.struct(*PROFILE_COLUMNS), F.struct("ingested_at", "tweet_id"))
-    return (posts.groupBy("user_name").agg(latest.alias("_p"), F.count(F.lit(1)).alias("posts"))
-            .select("user_name", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS], "posts"))
+    return user_profiles_of(_posts(spark, tables_dir))
+
+
+def user_profiles_of(posts: DataFrame) -> DataFrame:
+    """``user_profiles_latest`` over a DataFrame of posts."""
+    return profile_versions_of(posts).drop("profile_ingested_at", "profile_tweet_id")
+
+
+def profile_versions_of(posts: DataFrame) -> DataFrame:
+    """Latest profile per author with the ingestion time and tweet id that chose it, so
+    that later merges can keep whichever version is newer."""
+    once = distinct_posts(posts)
+    latest = F.max_by(F.struct(*PROFILE_COLUMNS, "ingested_at", "tweet_id"), F.struct("ingested_at", "tweet_id"))
+    return (once.groupBy("user_name").agg(latest.alias("_p"), F.count(F.lit(1)).alias("posts"))
+            .select("user_name", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS], "posts",
+                    F.col("_p.ingested_at").alias("profile_ingested_at"),
+                    F.col("_p.tweet_id").alias("profile_tweet_id")))
 
 
 USER_PROFILES_LATEST_SQL = """

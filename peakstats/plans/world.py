@@ -92,7 +92,12 @@ def top_death_increase(spark: SparkSession, tables_dir: str, year: int = 2020,
     """Per month of ``year``, the province of ``country`` whose month-end cumulative deaths
     changed most from the previous month end (absolute change, missing months as zero,
     ties to the smallest province name), truncated to an integer."""
-    change = world_monthly_death_change(spark, tables_dir, year, country)
+    return top_death_increase_of(_reports(spark, tables_dir), year, country)
+
+
+def top_death_increase_of(reports: DataFrame, year: int = 2020, country: str = "Mainland China") -> DataFrame:
+    """``top_death_increase`` over a DataFrame of worldwide reports."""
+    change = monthly_death_change_of(month_end_deaths_of(reports, year, country))
     top = top_per_group(change, ["month"], [F.col("change").desc(), F.col("province_state").asc()])
     return top.select("month", "province_state", F.col("change").cast("int").alias("increase"))
 
@@ -121,8 +126,13 @@ def top_death_increase_documented(spark: SparkSession, tables_dir: str, year: in
     """Per month of ``year``, the province of ``country`` with the largest signed rise of
     month-end cumulative deaths over the previous month end (both must exist; January
     from zero), truncated toward zero."""
-    increases = signed_monthly_increase_of(world_month_end_deaths(spark, tables_dir, year, country),
-                                           ["province_state"])
+    return top_death_increase_documented_of(_reports(spark, tables_dir), year, country)
+
+
+def top_death_increase_documented_of(reports: DataFrame, year: int = 2020,
+                                     country: str = "Mainland China") -> DataFrame:
+    """``top_death_increase_documented`` over a DataFrame of worldwide reports."""
+    increases = signed_monthly_increase_of(month_end_deaths_of(reports, year, country), ["province_state"])
     top = top_per_group(increases, ["month"], [F.col("increase").desc(), F.col("province_state").asc()])
     return top.select("month", "province_state", F.col("increase").cast("int").alias("increase"))
 
