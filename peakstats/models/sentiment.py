@@ -47,7 +47,8 @@ def fit_sentiment(posts: DataFrame, labels: DataFrame, holdout_modulus: int = 5
                   ) -> tuple[PipelineModel, float]:
     """Train on the labelled posts outside the holdout; return the model and its accuracy
     on the held-out labelled posts."""
-    labelled = post_text(distinct_posts(posts)).join(labels.select("tweet_id", "sentiment"), "tweet_id")
+    labelled = post_text(distinct_posts(posts, "tweet_id", "body", "hashtags")) \
+        .join(labels.select("tweet_id", "sentiment"), "tweet_id")
     held = F.pmod(F.col("tweet_id"), F.lit(holdout_modulus)) == 0
     train, test = labelled.filter(~held), labelled.filter(held)
     model = sentiment_pipeline().fit(train)
@@ -60,7 +61,8 @@ def fit_sentiment(posts: DataFrame, labels: DataFrame, holdout_modulus: int = 5
 
 def score_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """``(tweet_id, sentiment)`` for every distinct post."""
-    scored = model.transform(post_text(distinct_posts(posts)).withColumn("sentiment", F.lit(LABELS[0])))
+    scored = model.transform(post_text(distinct_posts(posts, "tweet_id", "body", "hashtags"))
+                             .withColumn("sentiment", F.lit(LABELS[0])))
     return scored.select("tweet_id", F.col("predicted").alias("sentiment"))
 
 
@@ -84,7 +86,8 @@ def daily_sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day (of a usable post time), distinct posts and the shares predicted negative,
     neutral and positive."""
     model, _ = train_sentiment_model(spark, tables_dir)
-    posts = with_post_time(distinct_posts(read_table(spark, tables_dir, "tweets")))
+    posts = with_post_time(distinct_posts(read_table(spark, tables_dir, "tweets"),
+                                          "tweet_id", "body", "hashtags", "posted_text"))
     scored = score_posts(model, posts).join(posts.select("tweet_id", "day"), "tweet_id")
     shares = [F.avg((F.col("sentiment") == s).cast("double")).alias(f"{s}_share") for s in LABELS]
     return scored.groupBy("day").agg(F.count(F.lit(1)).alias("posts"), *shares)

@@ -38,9 +38,11 @@ def period_readings(df: DataFrame, keys: Sequence[str], period: Column, day: str
     """One reading per entity and period: ``value`` on the latest ``day`` of the period that
     has a non-null value, the larger value when that day has several."""
     rows = df.filter(F.col(value).isNotNull()).withColumn("_period", period)
-    return (rows.groupBy(*keys, "_period")
-            .agg(F.max_by(F.col(value), F.struct(F.col(day), F.col(value))).alias(out),
-                 F.max(day).alias("_last_day")))
+    # Two hash aggregations: the largest value of each day, then the value of the latest day
+    # (one row per day remains, so the second step needs no tie-break).
+    per_day = rows.groupBy(*keys, "_period", day).agg(F.max(value).alias("_v"))
+    return (per_day.groupBy(*keys, "_period")
+            .agg(F.max_by(F.col("_v"), F.col(day)).alias(out), F.max(day).alias("_last_day")))
 
 
 def adjacent_period_change(df: DataFrame, keys: Sequence[str], period_index: str, value: str,

@@ -29,9 +29,13 @@ def with_post_time(posts: DataFrame) -> DataFrame:
             .withColumn("day", utc_day("posted_at")))
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Each tweet_id once (rows sharing a tweet_id are copies)."""
-    return posts.dropDuplicates(["tweet_id"])
+def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """Each post once, keeping ``columns`` (all when none are named).
+
+    Rows sharing a tweet_id are copies, so removing duplicates of the projected rows gives
+    one row per post; grouping on the whole projected row is a hash aggregation with no
+    buffers, where keeping the first value per tweet_id would need a sort-based one."""
+    return (posts.select(*columns) if columns else posts).dropDuplicates()
 
 
 # DuckDB form of the post-time parse used by the reference SQL below.
@@ -112,7 +116,7 @@ SELECT location, day, posts FROM (
 def location_hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each normalized location, the UTC hour of day with the most distinct posts
     (ties: smallest hour), its posts, and the location's total of distinct valid posts."""
-    rows = (with_post_time(distinct_posts(_posts(spark, tables_dir)))
+    rows = (with_post_time(distinct_posts(_posts(spark, tables_dir), "tweet_id", "user_location", "posted_text"))
             .select(normalized_location("user_location").alias("location"),
                     (F.floor(F.unix_micros("posted_at") / 3_600_000_000) % 24).cast("int").alias("hour"))
             .filter(F.col("location").isNotNull()))
@@ -193,7 +197,7 @@ def hashtag_cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFram
     pairs = F.flatten(F.transform(
         tags, lambda a, i: F.transform(F.slice(tags, i + 2, F.size(tags)),
                                        lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-    rows = distinct_posts(_posts(spark, tables_dir)).select(F.explode(pairs).alias("p"))
+    rows = distinct_posts(_posts(spark, tables_dir), "tweet_id", "hashtags").select(F.explode(pairs).alias("p"))
     return rows.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")) \
         .agg(F.count(F.lit(1)).alias("posts"))
 
@@ -210,7 +214,7 @@ FROM tt a JOIN tt b ON a.tweet_id = b.tweet_id AND a.tag < b.tag GROUP BY 1, 2
 def tweet_daily_source_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and posting app (exact text, null as its own group): distinct posts and their
     share of the day's distinct posts."""
-    rows = with_post_time(distinct_posts(_posts(spark, tables_dir)))
+    rows = with_post_time(distinct_posts(_posts(spark, tables_dir), "tweet_id", "posted_text", "source"))
     per_source = rows.groupBy("day", "source").agg(F.count(F.lit(1)).alias("posts"))
     day_total = F.sum("posts").over(Window.partitionBy("day"))
     return per_source.select("day", "source", "posts", (F.col("posts") / day_total).alias("share"))
@@ -227,7 +231,8 @@ SELECT day, source, posts, posts / sum(posts) OVER (PARTITION BY day) AS share F
 def verified_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: distinct posts, the share by verified accounts, the share marked as
     retweets, and distinct authors."""
-    rows = with_post_time(distinct_posts(_posts(spark, tables_dir)))
+    rows = with_post_time(distinct_posts(_posts(spark, tables_dir), "tweet_id", "posted_text", "user_verified",
+                                         "is_retweet", "user_name"))
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("posts"),
         F.avg(F.col("user_verified").cast("double")).alias("verified_share"),
@@ -377,7 +382,7 @@ def approx_heavy_hitter_hashtags(spark: SparkSession, tables_dir: str,
     distinct post, case-insensitive), with their use counts. Counts are exact here:
     tag counting is a partially aggregated hash aggregation whose size is the tag vocabulary,
     and the total is a scalar subquery."""
-    uses = post_tags_of(distinct_posts(_posts(spark, tables_dir)))
+    uses = post_tags_of(_posts(spark, tables_dir))
     counts = uses.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"))
     total = uses.select(F.count(F.lit(1))).scalar()
     return counts.filter(F.col("uses") >= F.lit(share) * total)
@@ -394,6 +399,6 @@ def sampled_location_post_estimate(spark: SparkSession, tables_dir: str, fractio
              .select("tweet_id", normalized_location("user_location").alias("location"))
              .filter(F.col("location").isNotNull()))
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col("tweet_id")), F.lit(1 << 30)).cast("double") / float(1 << 30))
-    sampled = posts.filter(u < fraction).dropDuplicates(["tweet_id"])
+    sampled = posts.filter(u < fraction).dropDuplicates()
     return sampled.groupBy("location").agg(
         F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("estimate"))
