@@ -20,27 +20,56 @@ BATCH_COL = "batch_id"
 
 
 class DocumentLog:
-    """Upserts of documents keyed by ``keys`` into ``path``, one folder per batch."""
+    """Upserts of documents keyed by ``keys`` into ``path``, one folder per batch.
+
+    ``compact`` writes the current documents as a snapshot next to the log
+    (``<path>.snapshots/upto=<batch_id>``); reads then combine the newest snapshot with only
+    the batches after it, so the cost of a read stays bounded however long a stream runs.
+    Folders are never deleted: retention of old batches and snapshots is left to the
+    operator of the shared file system."""
 
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.snapshots = f"{self.path}.snapshots"
 
     def upsert(self, docs: DataFrame, batch_id: int) -> None:
         """Record ``docs`` as the newest version of their keys. Rewriting the same batch id
         replaces that batch's folder, so a retried batch is neither lost nor doubled."""
         docs.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
 
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.snapshots)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hadoop_path):
+            return None
+        done = []
+        for status in fs.listStatus(hadoop_path):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+        return max(done) if done else None
+
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """Current documents: the newest version of every key."""
         reader = spark.read
         if schema is not None:
             reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())]))
         versions = reader.parquet(self.path)
+        upto = self._latest_snapshot(spark)
+        if upto is not None:
+            base = spark.read.parquet(f"{self.snapshots}/upto={upto}")
+            versions = versions.filter(F.col(BATCH_COL) > upto).unionByName(base)
         w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COL).desc())
         newest = versions.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1)
         return newest.drop("_v", BATCH_COL)
 
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Snapshot the documents as of ``batch_id`` (idempotent for the same batch id)."""
+        current = self.read(spark).withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+        current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(batch_id)}")
+
     def exists(self, spark: SparkSession) -> bool:
         try:
             spark.read.parquet(self.path).limit(0).collect()

@@ -102,3 +102,13 @@ def test_client_sink_sends_every_document_in_chunks(spark, tmp_path):
     sent = [json.load(open(p)) for p in glob.glob(folder + "/*.json")]
     assert all(len(s["docs"]) <= 2 and s["keys"] == ["month"] for s in sent)
     assert sorted(d["month"] for s in sent for d in s["docs"]) == [1, 2, 3, 4, 5]
+
+
+def test_document_log_compaction_keeps_the_current_documents(spark, tmp_path):
+    log = DocumentLog(str(tmp_path / "docs"), ["k"])
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(1, "c")], [(3, "d")]]):
+        log.upsert(spark.createDataFrame(rows, "k int, v string"), batch)
+        if batch == 1:
+            log.compact(spark, batch)
+    log.upsert(spark.createDataFrame([(2, "e")], "k int, v string"), 3)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, "c"), (2, "e"), (3, "d")]

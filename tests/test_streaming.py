@@ -139,3 +139,15 @@ def test_hourly_counts_deduplicate_across_batches(spark, tmp_path, split):
     got = sorted((r.user_location or "", r.window_start.hour, r.posts)
                  for r in DocumentLog(out, ["user_location", "window_start"]).read(spark).collect())
     assert got == [("", 11, 1), ("Rome", 10, 2)]
+
+
+def test_running_answer_with_compaction_every_batch(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _write(feed, "a.json", STATES_1)
+    _write(feed, "b.json", STATES_2)
+    streaming.max_hospital_increase_stream(spark, feed, out, ckpt, trigger="available_now",
+                                           max_files_per_trigger=1, compact_every=1).awaitTermination()
+    got = sorted(tuple(r) for r in DocumentLog(f"{out}/answer", ["state"]).read(spark)
+                 .select("state", "monthly_increase").collect())
+    assert got == [("AA", 5), ("BB", 455)]
+    assert os.path.isdir(f"{out}/totals.snapshots/upto=1")
