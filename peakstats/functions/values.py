@@ -32,6 +32,11 @@ def truncated_long(value) -> Column:
     return _col(value).try_cast("long")
 
 
+def percent_value(text) -> Column:
+    """A number written with or without a trailing percent sign ('12.5%' reads as 12.5)."""
+    return F.substring_index(_col(text), "%", 1).try_cast("double")
+
+
 def last_field_value(*cols_left_to_right) -> Column:
     """The rightmost non-null of the given columns, truncated toward zero."""
     return truncated_long(F.coalesce(*[_col(c) for c in reversed(cols_left_to_right)]))

@@ -19,6 +19,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, such as its header (one line reaches the driver)."""
+    head = spark.read.text(path).limit(1).collect()
+    return head[0].value if head else None
+
+
 def last_nonempty_field(line: Column, sep: str = ",") -> Column:
     """The last non-empty field of a variable-width line (trailing empty fields are ignored)."""
     stripped = F.regexp_replace(line, f"({_re_escape(sep)})+$", "")

@@ -57,3 +57,8 @@ def test_normalization(spark):
     got = spark.createDataFrame([(["Covid19", "covid19", None, "", "Masks"],)], "t array<string>") \
         .select(normalized_tags("t").alias("r")).first().r
     assert sorted(got) == ["covid19", "masks"]
+
+
+def test_percent_value(spark):
+    from peakstats.functions import percent_value
+    assert [one(spark, percent_value, v) for v in ["12.5%", "3", "x%", None]] == [12.5, 3.0, None, None]

@@ -151,3 +151,18 @@ def test_running_answer_with_compaction_every_batch(spark, tmp_path):
                  .select("state", "monthly_increase").collect())
     assert got == [("AA", 5), ("BB", 455)]
     assert os.path.isdir(f"{out}/totals.snapshots/upto=1")
+
+
+def test_raw_line_feed_drops_header_and_garbled_lines(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(feed)
+    with open(os.path.join(feed, "lines.csv"), "w") as f:
+        f.write("report_id,reported_at,country,region_code,region_name,province_code,province_name,"
+                "province_abbr,lat,lon,total_cases,note,received_at\n")
+        f.write('1,2020-03-01T17:00:00Z,X,1,North,1,Alpha,AL,1.0,2.0,10,"a, note",2020-03-01T17:10:00Z\n')
+        f.write("2,2020-03-01T17:00:00Z,X,1,North,2,Beta,BE,1.0,2.0,25,,2020-03-01T17:20:00Z\n")
+        f.write("3,garbled\n")
+    streaming.top_province_stream(spark, feed, out, ckpt, fmt="lines", trigger="available_now").awaitTermination()
+    got = [tuple(r) for r in DocumentLog(out, ["day", "region_name"]).read(spark)
+           .select("region_name", "province_name", "total_cases").collect()]
+    assert got == [("North", "Beta", 25)]
