@@ -22,17 +22,36 @@ from peakstats.session import build_session, new_work_path
 from peakstats.sinks import write_documents, write_key_value_lines, write_partitioned
 from peakstats.sinks.tables import merge_latest_into
 from peakstats.sources import SCHEMAS, read_delimited
+from peakstats.sources.text import CORRUPT_COL
 
 log = logging.getLogger(__name__)
 
 
 def load(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input in the declared schema of ``table``."""
+    """Read one input in the declared schema of ``table`` (malformed CSV lines dropped)."""
     if fmt == "csv":
         return read_delimited(spark, path, SCHEMAS[table], header=True, multiline=(table == "tweets"))
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def load_with_malformed(spark: SparkSession, path: str, table: str, fmt: str = "parquet"
+                        ) -> tuple[DataFrame, DataFrame]:
+    """(well-formed rows, malformed lines as ``line`` and ``reason``). Parquet input has no
+    malformed lines."""
+    if fmt != "csv":
+        rows = load(spark, path, table, fmt)
+        return rows, rows.limit(0).select(F.lit("").alias("line"), F.lit("").alias("reason"))
+    rows = read_delimited(spark, path, SCHEMAS[table], header=True, multiline=(table == "tweets"),
+                          on_malformed="keep")
+    good = rows.filter(F.col(CORRUPT_COL).isNull()).drop(CORRUPT_COL)
+    # The raw line is read together with the parsed key so the scan is not a
+    # corrupt-record-only query.
+    bad = (rows.filter(F.col(CORRUPT_COL).isNotNull())
+           .select(F.coalesce(F.col(CORRUPT_COL), F.col(SCHEMAS[table].fields[0].name).cast("string")).alias("line"),
+                   F.lit("line does not match the declared schema").alias("reason")))
+    return good, bad
+
+
 def raw_line(df: DataFrame) -> F.Column:
     """A row's fields joined by commas, as a record of the line it came from."""
     return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns
@@ -77,11 +96,14 @@ def max_hospital_increase_job(spark, input_path, output_path, fmt="parquet"):
 # ---------------------------------------------------------------- cleaning and merging
 
 def clean_world_reports_job(spark, input_path, output_path, quarantine_path, fmt="csv"):
-    """Typed place-days partitioned by year and month; unparseable rows with their raw line."""
-    merged, bad = world.split_world_reports(load(spark, input_path, "world_reports", fmt))
+    """Typed place-days partitioned by year and month; malformed lines and rows whose date
+    does not parse are quarantined with their raw line and a reason."""
+    rows, malformed = load_with_malformed(spark, input_path, "world_reports", fmt)
+    merged, bad = world.split_world_reports(rows)
     write_partitioned(merged.withColumn("year", F.year("day")).withColumn("month", F.month("day")),
                       output_path, ["year", "month"], mode="dynamic")
-    bad.select(raw_line(bad).alias("line"), "reason").write.mode("append").json(quarantine_path)
+    bad.select(raw_line(bad).alias("line"), "reason").unionByName(malformed) \
+        .write.mode("append").json(quarantine_path)
 
 
 def clean_county_reports_job(spark, input_path, output_path, fmt="parquet"):
@@ -102,10 +124,12 @@ def clean_state_reports_job(spark, input_path, output_path, quarantine_path, fmt
 def clean_tweets_job(spark, input_path, output_path, quarantine_path, fmt="csv"):
     """Posts once each with parsed times, partitioned by post date; invalid times quarantined
     with a reason."""
-    clean, bad = tweets.split_tweets(load(spark, input_path, "tweets", fmt))
+    rows, malformed = load_with_malformed(spark, input_path, "tweets", fmt)
+    clean, bad = tweets.split_tweets(rows)
     write_partitioned(clean.withColumn("post_date", F.to_date("posted_at")), output_path,
                       ["post_date"], mode="dynamic")
-    bad.write.mode("append").json(quarantine_path)
+    bad.select(F.to_json(F.struct(*[c for c in bad.columns if c != "reason"])).alias("line"), "reason") \
+        .unionByName(malformed).write.mode("append").json(quarantine_path)
 
 
 def province_latest_job(spark, input_path, output_path, fmt="parquet"):

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+CORRUPT_COL = "corrupt_line"
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Splittable line scan of a file or folder (local, HDFS or object store URI): column ``value``."""
     return spark.read.text(path)
@@ -85,8 +88,17 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header:
     """CSV scan with a declared schema: quoted fields, doubled-quote escapes, optional header.
 
     Fields map to the schema by position. Rows that do not fit the schema are dropped
-    (``on_malformed="drop"``) or fail the read (``"fail"``).
+    (``on_malformed="drop"``), fail the read (``"fail"``), or are kept with their raw text in
+    an extra ``corrupt_line`` column (``"keep"``; NULL for well-formed rows).
     """
+    if on_malformed == "keep":
+        schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COL, T.StringType())])
+        return (spark.read.schema(schema)
+                .option("header", header).option("sep", sep)
+                .option("quote", '"').option("escape", '"')
+                .option("multiLine", multiline).option("mode", "PERMISSIVE")
+                .option("columnNameOfCorruptRecord", CORRUPT_COL)
+                .csv(path))
     mode = {"drop": "DROPMALFORMED", "fail": "FAILFAST"}[on_malformed]
     return (spark.read.schema(schema)
             .option("header", header).option("sep", sep)

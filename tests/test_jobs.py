@@ -69,3 +69,19 @@ def test_profile_merge_is_idempotent(spark, tables, tmp_path):
     assert once == again
     latest = sorted(tuple(r) for r in tweets.user_profiles_latest(spark, tables).drop("posts").collect())
     assert [r[:8] for r in once] == latest
+
+
+def test_world_cleaning_quarantines_malformed_lines_with_their_text(spark, tmp_path):
+    raw = tmp_path / "world.csv"
+    # made-up rows: one good, one with an impossible date, one garbled line
+    raw.write_text("SNo,ObservationDate,Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n"
+                   "1,01/31/2020,Alpha,Mainland China,x,5,1,0\n"
+                   "2,02/30/2020,Alpha,Mainland China,x,6,1,0\n"
+                   "three,01/31/2020,Beta,Mainland China,x,lots,1,0\n")
+    out, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    jobs.clean_world_reports_job(spark, str(raw), out, bad)
+    assert [(r.province_state, r.confirmed) for r in spark.read.parquet(out).collect()] == [("Alpha", 5.0)]
+    quarantined = sorted((d["line"], d["reason"]) for d in _docs(bad))
+    assert len(quarantined) == 2
+    assert quarantined[0][0].startswith("2,02/30/2020") and "month/day/year" in quarantined[0][1]
+    assert quarantined[1][0] == "three,01/31/2020,Beta,Mainland China,x,lots,1,0"
