@@ -280,3 +280,21 @@ def approx_county_new_case_quantiles(spark: SparkSession, tables_dir: str,
     return (daily.groupBy("state", year_month_text("report_date").alias("year_month"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("state", "year_month", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def state_peak_month_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each state, the calendar month with the most new cases summed over its counties
+    (cumulative counts differenced per county first; ties: earliest month)."""
+    monthly = monthly_new_cases_of(_reports(spark, tables_dir))
+    per_state = monthly.groupBy("state", "year_month").agg(F.sum("new_cases").alias("new_cases"))
+    return top_per_group(per_state, ["state"], [F.col("new_cases").desc(), F.col("year_month").asc()]) \
+        .select("state", "year_month", "new_cases")
+
+
+STATE_PEAK_MONTH_NEW_CASES_SQL = f"""
+WITH {_MONTHLY_CTE},
+s AS (SELECT state, year_month, sum(new_cases)::BIGINT AS new_cases FROM monthly GROUP BY 1, 2)
+SELECT state, year_month, new_cases FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY new_cases DESC, year_month) AS rn FROM s) t
+WHERE rn = 1
+"""

@@ -214,3 +214,25 @@ SELECT a.region_code, a.week_start, a.week_cases,
        CASE WHEN b.week_cases <> 0 THEN a.week_cases::DOUBLE / b.week_cases END AS growth
 FROM w a LEFT JOIN w b ON a.region_code = b.region_code AND b.week_start = a.week_start - 7
 """
+
+
+def region_peak_death_increase_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each region, the day with the largest one-day rise in cumulative deaths (latest
+    report per region and day; the first day has no rise; ties: earliest day)."""
+    latest = latest_region_reports_of(_reports(spark, tables_dir)).filter(F.col("deaths").isNotNull())
+    w = Window.partitionBy("region_code").orderBy("day")
+    rises = latest.select("region_code", "region_name", "day",
+                          (F.col("deaths") - F.lag("deaths").over(w)).alias("rise")).filter(F.col("rise").isNotNull())
+    return top_per_group(rises, ["region_code"], [F.col("rise").desc(), F.col("day").asc()]) \
+        .select("region_code", "region_name", "day", "rise")
+
+
+REGION_PEAK_DEATH_INCREASE_DAY_SQL = f"""
+WITH {_LATEST_REGION_CTE},
+r AS (SELECT region_code, region_name, day,
+             deaths - lag(deaths) OVER (PARTITION BY region_code ORDER BY day) AS rise
+      FROM latest WHERE deaths IS NOT NULL)
+SELECT region_code, region_name, day, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY region_code ORDER BY rise DESC, day) AS rn
+  FROM r WHERE rise IS NOT NULL) t WHERE rn = 1
+"""

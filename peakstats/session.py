@@ -23,17 +23,35 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 << 20) -> dict:
+    """Shuffle settings for an input of ``input_bytes``: start with about one shuffle
+    partition per ``target_partition_bytes`` of input (at least 200) and let adaptive
+    execution coalesce small ones, aiming at ``target_partition_bytes`` per task. For
+    100 TB of input this starts near 800,000 partitions."""
+    initial = max(200, int(input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "peakstats", master: str | None = None,
-                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    On a cluster leave ``master`` unset so that spark-submit decides; size
-    ``shuffle_partitions`` to the data (about 128-256 MB of shuffle data per partition).
+    On a cluster leave ``master`` unset so that spark-submit decides. Give ``input_bytes``
+    (the size of the tables a job reads) to size shuffles with ``sizing_conf``, or set
+    ``shuffle_partitions`` directly.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
+    if input_bytes:
+        settings.update(sizing_conf(input_bytes))
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
