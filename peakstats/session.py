@@ -64,8 +64,9 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and lineage cuts live below it. When the
-    session names none (a local test run), a fresh temporary folder is created and
-    registered as the checkpoint folder, so later calls agree on it.
+    session names none, a local session (tests, a laptop) gets a fresh temporary folder,
+    registered as the checkpoint folder so later calls agree on it; a cluster session
+    must name a shared folder, since executors on other machines cannot see a local one.
     """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None)
@@ -78,6 +79,8 @@ def shared_folder(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on the shared file system")
         folder = tempfile.mkdtemp(prefix="peakstats-")
         sc.setCheckpointDir(folder)
     if sc.getCheckpointDir() is None:

@@ -7,8 +7,6 @@ import os
 import re
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from peakstats.models import clusters, forecast, sentiment, waves
 from peakstats.operators.graph import connected_components
