@@ -33,3 +33,25 @@ def test_top_province_prunes_pushes_and_limits(spark, small_dir):
 
 def test_country_filter_reaches_the_scan(spark, small_dir):
     assert "EqualTo(country_region,Mainland China)" in plan(world.top_death_increase(spark, small_dir))
+
+
+# Only global aggregates of partial results (table-wide bounds and totals) and the
+# one-row-per-state order of the hospitalization increments may use a single partition.
+SINGLE_PARTITION_ALLOWED = {"max_hospital_increase", "region_report_gaps", "country_top_monthly_confirmed_increase",
+                            "approx_heavy_hitter_hashtags"}
+
+
+def _batch_queries():
+    import inspect
+    for module in (provinces, regions, world, counties, states, tweets):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]:
+                yield pytest.param(fn, id=name)
+
+
+@pytest.mark.parametrize("fn", list(_batch_queries()))
+def test_single_partition_only_where_designed(spark, small_dir, fn):
+    text = plan(fn(spark, small_dir))
+    assert ("SinglePartition" not in text) or fn.__name__ in SINGLE_PARTITION_ALLOWED
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
