@@ -166,3 +166,47 @@ def test_raw_line_feed_drops_header_and_garbled_lines(spark, tmp_path):
     got = [tuple(r) for r in DocumentLog(out, ["day", "region_name"]).read(spark)
            .select("region_name", "province_name", "total_cases").collect()]
     assert got == [("North", "Beta", 25)]
+
+
+def _post(i, loc, text, arrived="2020-07-30T00:00:00Z"):
+    return {"tweet_id": i, "user_name": f"u{i}", "user_location": loc, "posted_text": text, "body": "b",
+            "is_retweet": False, "user_verified": False, "user_followers": 1, "user_friends": 1,
+            "user_favourites": 1, "user_created": "2019-01-01T00:00:00Z", "ingested_at": arrived}
+
+
+def test_running_busiest_day_counts_late_posts_and_survives_restart(spark, tmp_path):
+    from peakstats.plans import tweets
+    first = [_post(1, "Rome", "2020-07-25 10:00:00"), _post(2, "Rome", "2020-07-26 10:00:00"),
+             _post(3, None, "2020-07-26 11:00:00")]
+    # arrives days later: two more posts for Rome on the 26th, and a repeat of post 1
+    later = [_post(4, "Rome", "2020-07-26 12:00:00", "2020-08-02T00:00:00Z"),
+             _post(1, "Rome", "2020-07-25 10:00:00", "2020-08-02T00:00:00Z"),
+             _post(5, "Rome", "2020-07-26 13:00:00", "2020-08-02T00:00:00Z")]
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _write(feed, "a.json", first)
+    _run(streaming.peak_tweet_day_stream, spark, feed, out, ckpt)
+    _run(streaming.peak_tweet_day_stream, spark, feed, out, ckpt)
+    _write(feed, "b.json", later)
+    _run(streaming.peak_tweet_day_stream, spark, feed, out, ckpt)
+    got = sorted((r.user_location or "", str(r.day)) for r in DocumentLog(f"{out}/answer", ["user_location"]).read(spark).collect())
+    want = sorted((r.user_location or "", str(r.day)) for r in tweets.peak_tweet_day_of(
+        table(spark, "tweets", [_as_post_row(p) for p in first + later])).collect())
+    assert got == want == [("", "2020-07-26"), ("Rome", "2020-07-26")]
+
+
+def _as_post_row(p):
+    from tests.helpers import utc
+    return {**p, "ingested_at": utc(p["ingested_at"][:-1]), "user_created": utc(p["user_created"][:-1])}
+
+
+def test_hourly_counts_unchanged_by_restart_and_replayed_posts(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    posts = [_post(1, "Rome", "2020-07-25 10:05:00"), _post(2, "Rome", "2020-07-25 10:55:00")]
+    _write(feed, "a.json", posts)
+    _run(streaming.hourly_post_counts_stream, spark, feed, out, ckpt)
+    before = sorted(tuple(r) for r in DocumentLog(out, ["user_location", "window_start"]).read(spark).collect())
+    _run(streaming.hourly_post_counts_stream, spark, feed, out, ckpt)
+    _write(feed, "b.json", posts)
+    _run(streaming.hourly_post_counts_stream, spark, feed, out, ckpt)
+    after = sorted(tuple(r) for r in DocumentLog(out, ["user_location", "window_start"]).read(spark).collect())
+    assert before == after and [r[2] for r in after] == [2]
