@@ -93,14 +93,12 @@ def global_order_delta(df: DataFrame, entity: str, period: str, value: str, out:
     row gets 0.
 
     Within an entity this is a lag partitioned by entity. The cross-entity step needs only
-    one row per entity (its first and last values); that boundary table, ordered once, gives
-    each entity's predecessor value. No window ever runs over the whole table in one task.
+    one row per entity (its last value); that boundary table, ordered once, gives each
+    entity's predecessor value. No window ever runs over the whole table in one task.
     """
     w = Window.partitionBy(entity).orderBy(F.col(period))
     inner = df.withColumn("_prev", F.lag(F.col(value)).over(w))
-    bounds = (df.groupBy(entity)
-              .agg(F.min_by(F.col(value), F.col(period)).alias("_first_value"),
-                   F.max_by(F.col(value), F.col(period)).alias("_last_value")))
+    bounds = df.groupBy(entity).agg(F.max_by(F.col(value), F.col(period)).alias("_last_value"))
     prev_entity = (bounds
                    .withColumn("_entity_prev_last",
                                F.lag(F.col("_last_value")).over(Window.orderBy(F.col(entity))))

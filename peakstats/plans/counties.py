@@ -138,9 +138,17 @@ s AS (SELECT county, month(report_date)::INT AS month,
 COUNTY_MONTH_TRUNCATED_SUMS_SQL = f"WITH {_TRUNC_SUMS_CTE} SELECT county, month, total FROM s"
 
 
-def peak_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_month(spark: SparkSession, tables_dir: str, semantics: str = "as_coded") -> DataFrame:
     """Per county name, the month of year with the largest positive summed last-field value
-    (ties: earliest month); 0 when no month has a positive sum."""
+    (ties: earliest month); 0 when no month has a positive sum.
+
+    ``semantics="as_documented"`` answers the question as asked instead: per county
+    (state, name, fips), the calendar month with the most new cases (see
+    ``peak_month_documented``)."""
+    if semantics == "as_documented":
+        return peak_month_documented(spark, tables_dir)
+    if semantics != "as_coded":
+        raise ValueError("semantics must be 'as_coded' or 'as_documented'")
     return peak_month_of(_reports(spark, tables_dir))
 
 

@@ -88,13 +88,24 @@ WORLD_MONTHLY_DEATH_CHANGE_SQL = f"WITH {_CHANGE_CTE} SELECT province_state, mon
 
 
 def top_death_increase(spark: SparkSession, tables_dir: str, year: int = 2020,
-                       country: str = "Mainland China") -> DataFrame:
+                       country: str = "Mainland China", semantics: str = "as_coded") -> DataFrame:
     """Per month of ``year``, the province of ``country`` whose month-end cumulative deaths
     changed most from the previous month end (absolute change, missing months as zero,
-    ties to the smallest province name), truncated to an integer."""
+    ties to the smallest province name), truncated to an integer.
+
+    ``semantics="as_documented"`` answers the question as asked instead: the largest signed
+    rise, with both month ends required (see ``top_death_increase_documented``)."""
+    if semantics == "as_documented":
+        return top_death_increase_documented(spark, tables_dir, year, country)
+    _check_semantics(semantics)
     return top_death_increase_of(_reports(spark, tables_dir), year, country)
 
 
+def _check_semantics(semantics: str) -> None:
+    if semantics not in ("as_coded", "as_documented"):
+        raise ValueError("semantics must be 'as_coded' or 'as_documented'")
+
+
 def top_death_increase_of(reports: DataFrame, year: int = 2020, country: str = "Mainland China") -> DataFrame:
     """``top_death_increase`` over a DataFrame of worldwide reports."""
     change = monthly_death_change_of(month_end_deaths_of(reports, year, country))

@@ -138,6 +138,17 @@ def test_max_hospital_increase_documented(spark, tables):
         ("AA", "2020-04", 25), ("BB", "2020-04", 20)]
 
 
+def test_semantics_switch(spark, tables):
+    assert rows(world.top_death_increase(spark, tables, semantics="as_documented")) == \
+        rows(world.top_death_increase_documented(spark, tables))
+    assert rows(counties.peak_month(spark, tables, semantics="as_documented")) == \
+        rows(counties.peak_month_documented(spark, tables))
+    assert rows(states.max_hospital_increase(spark, tables, semantics="as_documented")) == \
+        rows(states.max_hospital_increase_documented(spark, tables))
+    with pytest.raises(ValueError):
+        states.max_hospital_increase(spark, tables, semantics="other")
+
+
 def test_results_do_not_depend_on_partitioning(spark, tables):
     base = rows(provinces.top_province(spark, tables))
     spark.conf.set("spark.sql.shuffle.partitions", "1")
