@@ -58,7 +58,7 @@ def raw_line(df: DataFrame) -> F.Column:
                               if c != "reason"])
 
 
-# ---------------------------------------------------------------- peak queries with reference outputs
+# ---------------------------------------------------------------- peak queries with text and document outputs
 
 def top_death_increase_job(spark, input_path, output_path, fmt="csv", year=2020,
                            country="Mainland China", semantics="as_coded"):

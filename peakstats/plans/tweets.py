@@ -38,7 +38,7 @@ def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
     return (posts.select(*columns) if columns else posts).dropDuplicates()
 
 
-# DuckDB form of the post-time parse used by the reference SQL below.
+# DuckDB form of the post-time parse used by the equivalent SQL below.
 _POSTED_AT_SQL = """CASE WHEN regexp_full_match(posted_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
   THEN try_cast(format('{:04d}-{:02d}-{:02d} {:02d}:{:02d}:{:02d}',
          split_part(split_part(posted_text, ' ', 1), '-', 1)::INT, split_part(split_part(posted_text, ' ', 1), '-', 2)::INT,

@@ -19,7 +19,7 @@ def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "world_reports")
 
 
-# DuckDB form of the month/day/year parse used by the reference SQL below.
+# DuckDB form of the month/day/year parse used by the equivalent SQL below.
 _DAY_SQL = """CASE WHEN regexp_full_match(observation_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
   THEN try_cast(format('{:04d}-{:02d}-{:02d}', split_part(observation_date, '/', 3)::INT,
                        split_part(observation_date, '/', 1)::INT, split_part(observation_date, '/', 2)::INT) AS DATE)

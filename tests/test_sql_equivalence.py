@@ -1,5 +1,6 @@
-"""Every query that carries reference SQL must return the same rows as DuckDB running that
-SQL over the same parquet tables (a regular scale and a copy full of odd rows)."""
+"""Every query that carries equivalent SQL (a ``*_SQL`` constant beside it) must return the same
+rows as DuckDB running that SQL over the same parquet tables (the smallest scale and a copy
+full of odd rows)."""
 
 import importlib
 
@@ -23,10 +24,10 @@ def _pairs():
 PAIRS = list(_pairs())
 
 
-def test_every_module_has_reference_sql():
+def test_queries_carry_equivalent_sql():
     assert len(PAIRS) >= 55
 
 
 @pytest.mark.parametrize("fn,sql", PAIRS)
-def test_matches_reference_sql(spark, tables_dir, fn, sql):
+def test_matches_equivalent_sql(spark, tables_dir, fn, sql):
     assert_matches(fn(spark, tables_dir), sql, tables_dir)
