@@ -282,9 +282,11 @@ CLEAN_TWEET_COLUMNS = ["tweet_id", "user_name", "user_location", "posted_at", "b
 
 
 def split_tweets(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean posts, quarantined posts): each tweet_id once; posts whose post time does not
-    parse go to quarantine with a reason, the rest get ``posted_at`` (UTC)."""
-    once = distinct_posts(posts).withColumn("posted_at", post_time("posted_text"))
+    """(clean posts, quarantined posts): each tweet_id once, with the columns of the clean
+    table; posts whose post time does not parse go to quarantine (with their raw
+    ``posted_text`` and a reason), the rest get ``posted_at`` (UTC)."""
+    kept = [c for c in CLEAN_TWEET_COLUMNS if c != "posted_at"] + ["posted_text"]
+    once = distinct_posts(posts, *kept).withColumn("posted_at", post_time("posted_text"))
     quarantine = (once.filter(F.col("posted_at").isNull()).drop("posted_at")
                   .withColumn("reason", F.concat(F.lit("post time is "),
                                                  post_time_status("posted_text"))))
@@ -322,7 +324,7 @@ def user_profiles_of(posts: DataFrame) -> DataFrame:
 def profile_versions_of(posts: DataFrame) -> DataFrame:
     """Latest profile per author with the ingestion time and tweet id that chose it, so
     that later merges can keep whichever version is newer."""
-    once = distinct_posts(posts)
+    once = distinct_posts(posts, "tweet_id", "user_name", *PROFILE_COLUMNS, "ingested_at")
     latest = F.max_by(F.struct(*PROFILE_COLUMNS, "ingested_at", "tweet_id"), F.struct("ingested_at", "tweet_id"))
     return (once.groupBy("user_name").agg(latest.alias("_p"), F.count(F.lit(1)).alias("posts"))
             .select("user_name", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS], "posts",
