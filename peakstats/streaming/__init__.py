@@ -3,13 +3,14 @@ per-batch answers, replay-safe deduplication and merge-by-key of the latest repo
 
 from peakstats.streaming.feeds import read_feed
 from peakstats.streaming.jobs import (
-    top_province_stream, top_province_per_batch_stream, peak_tweet_day_stream,
+    top_province_stream, top_province_per_batch_stream, top_icu_share_stream, peak_tweet_day_stream,
     max_hospital_increase_stream, max_hospital_increase_per_batch_stream,
     hourly_post_counts_stream, dedup_state_feed_stream, upsert_province_latest_stream,
 )
 
 __all__ = [
-    "read_feed", "top_province_stream", "top_province_per_batch_stream", "peak_tweet_day_stream",
+    "read_feed", "top_province_stream", "top_province_per_batch_stream", "top_icu_share_stream",
+    "peak_tweet_day_stream",
     "max_hospital_increase_stream", "max_hospital_increase_per_batch_stream",
     "hourly_post_counts_stream", "dedup_state_feed_stream", "upsert_province_latest_stream",
 ]

@@ -15,6 +15,7 @@ from peakstats.session import build_session
 JOBS = {
     "top-province": streaming.top_province_stream,
     "top-province-per-batch": streaming.top_province_per_batch_stream,
+    "top-icu-share": streaming.top_icu_share_stream,
     "peak-tweet-day": streaming.peak_tweet_day_stream,
     "max-hospital-increase": streaming.max_hospital_increase_stream,
     "max-hospital-increase-per-batch": streaming.max_hospital_increase_per_batch_stream,

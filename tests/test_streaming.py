@@ -6,6 +6,8 @@ import json
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from peakstats import streaming
 from peakstats.plans import provinces, states
@@ -210,3 +212,27 @@ def test_hourly_counts_unchanged_by_restart_and_replayed_posts(spark, tmp_path):
     _run(streaming.hourly_post_counts_stream, spark, feed, out, ckpt)
     after = sorted(tuple(r) for r in DocumentLog(out, ["user_location", "window_start"]).read(spark).collect())
     assert before == after and [r[2] for r in after] == [2]
+
+
+_REPORTS = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["North", "South"]),
+                              st.sampled_from(["Alpha", "Beta", "Gamma"]), st.one_of(st.none(), st.integers(0, 5)),
+                              st.integers(0, 2)), min_size=1, max_size=12)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(reports=_REPORTS, cuts=st.lists(st.integers(0, 12), max_size=2))
+def test_running_answer_equals_batch_for_any_split(spark, tmp_path_factory, reports, cuts):
+    folder = tmp_path_factory.mktemp("split")
+    rows = [_province(i, f"2020-03-0{day}T17:00:00", f"2020-03-0{day}T18:00:00", region, prov, total, code)
+            for i, (day, region, prov, total, code) in enumerate(reports)]
+    bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
+    feed, out, ckpt = str(folder / "feed"), str(folder / "out"), str(folder / "ckpt")
+    for n, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        _write(feed, f"part-{n}.json", rows[a:b])
+    _run(streaming.top_province_stream, spark, feed, out, ckpt)
+    got = sorted(tuple(r) for r in DocumentLog(out, ["day", "region_name"]).read(spark)
+                 .select("day", "region_name", "province_name", "total_cases").collect()) \
+        if any(r["total_cases"] is not None for r in rows) else []
+    want = sorted(tuple(r) for r in provinces.top_province_of(
+        table(spark, "province_reports", [_as_row(r) for r in rows])).collect())
+    assert got == want
