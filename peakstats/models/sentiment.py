@@ -76,16 +76,25 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str, model_path: str
     return model, accuracy
 
 
-def tweet_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sentiment for every distinct post, from a model trained on the labelled posts."""
-    model, _ = train_sentiment_model(spark, tables_dir)
-    return score_posts(model, read_table(spark, tables_dir, "tweets"))
+def load_sentiment_model(path: str) -> PipelineModel:
+    """A model saved by ``train_sentiment_model``, ready for ``score_posts``."""
+    return PipelineModel.load(path)
 
 
-def daily_sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _model(spark: SparkSession, tables_dir: str, model_path: str | None) -> PipelineModel:
+    return load_sentiment_model(model_path) if model_path else train_sentiment_model(spark, tables_dir)[0]
+
+
+def tweet_sentiment_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """A sentiment for every distinct post, from a model trained on the labelled posts (or
+    the saved model at ``model_path``)."""
+    return score_posts(_model(spark, tables_dir, model_path), read_table(spark, tables_dir, "tweets"))
+
+
+def daily_sentiment_share(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Per day (of a usable post time), distinct posts and the shares predicted negative,
-    neutral and positive."""
-    model, _ = train_sentiment_model(spark, tables_dir)
+    neutral and positive (model trained on the labelled posts, or loaded from ``model_path``)."""
+    model = _model(spark, tables_dir, model_path)
     posts = with_post_time(distinct_posts(read_table(spark, tables_dir, "tweets"),
                                           "tweet_id", "body", "hashtags", "posted_text"))
     scored = score_posts(model, posts).join(posts.select("tweet_id", "day"), "tweet_id")

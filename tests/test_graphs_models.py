@@ -64,6 +64,9 @@ def test_sentiment_held_out_accuracy(spark, data_root, tmp_path):
     model, accuracy = sentiment.train_sentiment_model(spark, os.path.join(data_root, "sf0.01"), str(tmp_path / "model"))
     assert accuracy >= 0.8
     assert os.path.isdir(tmp_path / "model")
+    reloaded = sentiment.tweet_sentiment_classifier(spark, os.path.join(data_root, "sf0.01"), str(tmp_path / "model"))
+    direct = sentiment.score_posts(model, sentiment.read_table(spark, os.path.join(data_root, "sf0.01"), "tweets"))
+    assert sorted(tuple(r) for r in reloaded.collect()) == sorted(tuple(r) for r in direct.collect())
     scored = sentiment.tweet_sentiment_classifier(spark, os.path.join(data_root, "sf0.001"))
     n_posts = pq.read_table(os.path.join(data_root, "sf0.001", "tweets.parquet"), columns=["tweet_id"]) \
         .to_pandas().tweet_id.nunique()
