@@ -55,6 +55,15 @@ def normalized_location(text) -> Column:
     return F.when(t != "", t)
 
 
+def tag_list(text) -> Column:
+    """Hashtags written as list text, such as ``['COVID19', 'masks']`` or ``COVID19, masks``,
+    as an array of strings; NULL or an empty list gives NULL."""
+    inner = F.regexp_replace(F.trim(_col(text)), r"^\[|\]$", "")
+    items = F.transform(F.split(inner, ","), lambda x: F.regexp_replace(F.trim(x), r"^['\"]|['\"]$", ""))
+    kept = F.filter(items, lambda x: x != "")
+    return F.when(F.size(kept) > 0, kept)
+
+
 def normalized_tags(tags) -> Column:
     """Hashtags lower-cased, null and empty elements removed, each tag once."""
     lowered = F.transform(_col(tags), lambda x: F.lower(x))

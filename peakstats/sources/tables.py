@@ -55,6 +55,12 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def text_schema(name: str) -> T.StructType:
+    """The schema of a table as read from delimited text: array columns arrive as text."""
+    return T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType,
+                                       True) for f in SCHEMAS[name].fields])
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

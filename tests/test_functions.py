@@ -62,3 +62,9 @@ def test_normalization(spark):
 def test_percent_value(spark):
     from peakstats.functions import percent_value
     assert [one(spark, percent_value, v) for v in ["12.5%", "3", "x%", None]] == [12.5, 3.0, None, None]
+
+
+def test_tag_list_reads_list_text(spark):
+    from peakstats.functions import tag_list
+    got = [one(spark, tag_list, v) for v in ["['COVID19', 'masks']", "COVID19, masks", "[]", "", None]]
+    assert got == [["COVID19", "masks"], ["COVID19", "masks"], None, None, None]

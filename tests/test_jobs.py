@@ -85,3 +85,20 @@ def test_world_cleaning_quarantines_malformed_lines_with_their_text(spark, tmp_p
     assert len(quarantined) == 2
     assert quarantined[0][0].startswith("2,02/30/2020") and "month/day/year" in quarantined[0][1]
     assert quarantined[1][0] == "three,01/31/2020,Beta,Mainland China,x,lots,1,0"
+
+
+def test_clean_tweets_from_a_raw_csv_export(spark, tables, tmp_path):
+    from pyspark.sql import functions as F
+    raw = str(tmp_path / "posts_csv")
+    posts = spark.read.parquet(f"{tables}/tweets.parquet")
+    listed = F.when(F.col("hashtags").isNotNull(),
+                    F.concat(F.lit("['"), F.array_join("hashtags", "', '"), F.lit("']")))
+    posts.withColumn("hashtags", listed).write.option("header", True).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(raw)
+    out, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    jobs.clean_tweets_job(spark, raw, out, bad)
+    got = spark.read.parquet(out)
+    want = tweets.clean_tweets(spark, tables)
+    assert got.count() == want.count()
+    pick = lambda df: sorted((r.tweet_id, tuple(r.hashtags or ()), r.body) for r in df.select("tweet_id", "hashtags", "body").collect())
+    assert pick(got) == pick(want)
