@@ -15,9 +15,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from peakstats.functions import tag_list
 
 from peakstats.models.sentiment import train_sentiment_model
 from peakstats.plans import counties, provinces, regions, states, tweets, world
@@ -25,26 +22,17 @@ from peakstats.session import build_session, new_work_path
 from peakstats.sinks import write_documents, write_key_value_lines, write_partitioned
 from peakstats.sinks.tables import merge_latest_into
 from peakstats.sources import SCHEMAS, read_delimited
-from peakstats.sources.tables import text_schema
+from peakstats.sources.tables import text_schema, typed_from_text
 from peakstats.sources.text import CORRUPT_COL
 
 log = logging.getLogger(__name__)
 
 
-def _typed(rows: DataFrame, table: str) -> DataFrame:
-    """Text-read rows in the declared schema: list-text columns become arrays."""
-    out = rows
-    for field in SCHEMAS[table].fields:
-        if isinstance(field.dataType, T.ArrayType):
-            out = out.withColumn(field.name, tag_list(field.name))
-    return out
-
-
 def load(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one input in the declared schema of ``table`` (malformed CSV lines dropped)."""
     if fmt == "csv":
-        return _typed(read_delimited(spark, path, text_schema(table), header=True,
-                                     multiline=(table == "tweets")), table)
+        return typed_from_text(read_delimited(spark, path, text_schema(table), header=True,
+                                              multiline=(table == "tweets")), table)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
@@ -57,7 +45,7 @@ def load_with_malformed(spark: SparkSession, path: str, table: str, fmt: str = "
         return rows, rows.limit(0).select(F.lit("").alias("line"), F.lit("").alias("reason"))
     rows = read_delimited(spark, path, text_schema(table), header=True, multiline=(table == "tweets"),
                           on_malformed="keep")
-    good = _typed(rows.filter(F.col(CORRUPT_COL).isNull()).drop(CORRUPT_COL), table)
+    good = typed_from_text(rows.filter(F.col(CORRUPT_COL).isNull()).drop(CORRUPT_COL), table)
     # The raw line is read together with the parsed key so the scan is not a
     # corrupt-record-only query.
     bad = (rows.filter(F.col(CORRUPT_COL).isNotNull())

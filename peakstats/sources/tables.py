@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from peakstats.functions.values import tag_list
+
 _L, _S, _D, _TS = T.LongType(), T.StringType(), T.DoubleType(), T.TimestampType()
 
 
@@ -61,6 +63,16 @@ def text_schema(name: str) -> T.StructType:
                                        True) for f in SCHEMAS[name].fields])
 
 
+def typed_from_text(rows: DataFrame, name: str) -> DataFrame:
+    """Rows read with ``text_schema(name)`` in the declared schema: list-text columns (such as
+    hashtags written ``['COVID19', 'masks']``) become arrays."""
+    out = rows
+    for field in SCHEMAS[name].fields:
+        if isinstance(field.dataType, T.ArrayType):
+            out = out.withColumn(field.name, tag_list(field.name))
+    return out
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -236,3 +236,19 @@ def test_running_answer_equals_batch_for_any_split(spark, tmp_path_factory, repo
     want = sorted(tuple(r) for r in provinces.top_province_of(
         table(spark, "province_reports", [_as_row(r) for r in rows])).collect())
     assert got == want
+
+
+def test_csv_post_feed_with_list_text_hashtags(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(feed)
+    header = ("tweet_id,user_name,user_location,user_description,user_created,user_followers,user_friends,"
+              "user_favourites,user_verified,posted_text,body,hashtags,source,is_retweet,ingested_at")
+    with open(os.path.join(feed, "posts.csv"), "w") as f:
+        f.write(header + "\n")
+        f.write('1,ann,"Rome, IT",d,2019-01-01T00:00:00Z,1,1,1,false,2020-07-25 10:05:00,"two\nlines",'
+                '"[\'COVID19\']",web,false,2020-07-25T11:00:00Z\n')
+        f.write('2,bob,"Rome, IT",d,2019-01-01T00:00:00Z,1,1,1,false,2020-07-25 10:15:00,b,,web,false,'
+                '2020-07-25T11:00:00Z\n')
+    streaming.hourly_post_counts_stream(spark, feed, out, ckpt, fmt="csv", trigger="available_now").awaitTermination()
+    got = [(r.user_location, r.posts) for r in DocumentLog(out, ["user_location", "window_start"]).read(spark).collect()]
+    assert got == [("Rome, IT", 2)]
