@@ -23,8 +23,10 @@ class DocumentLog:
     """Upserts of documents keyed by ``keys`` into ``path``, one folder per batch.
 
     ``compact`` writes the current documents as a snapshot next to the log
-    (``<path>.snapshots/upto=<batch_id>``); reads then combine the newest snapshot with only
-    the batches after it, so the cost of a read stays bounded however long a stream runs.
+    (``<path>.snapshots/upto=<batch_id>``) and then records that batch id in a one-row marker
+    table (``<path>.snapshots/latest``); reads combine the marked snapshot with only the
+    batches after it, so the cost of a read stays bounded however long a stream runs. A
+    missing marker only means a longer read, never a wrong one.
     Folders are never deleted: retention of old batches and snapshots is left to the
     operator of the shared file system."""
 
@@ -39,17 +41,11 @@ class DocumentLog:
         docs.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
 
     def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.snapshots)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hadoop_path):
+        try:
+            marker = spark.read.schema("upto long").parquet(f"{self.snapshots}/latest").collect()
+        except AnalysisException:
             return None
-        done = []
-        for status in fs.listStatus(hadoop_path):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-        return max(done) if done else None
+        return max(r.upto for r in marker) if marker else None
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """Current documents: the newest version of every key."""
@@ -69,6 +65,8 @@ class DocumentLog:
         """Snapshot the documents as of ``batch_id`` (idempotent for the same batch id)."""
         current = self.read(spark).withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
         current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(batch_id)}")
+        spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("upto")) \
+            .write.mode("overwrite").parquet(f"{self.snapshots}/latest")
 
     def exists(self, spark: SparkSession) -> bool:
         try:

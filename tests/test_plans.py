@@ -2,13 +2,20 @@
 top-1 per group is limited on both sides of the shuffle, and no Python evaluation runs in
 the relational queries."""
 
+import contextlib
+import io
+
 import pytest
 
 from peakstats.plans import counties, provinces, regions, states, tweets, world
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 CORE = [provinces.top_province, world.top_death_increase, regions.top_icu_share, counties.peak_month,
@@ -24,9 +31,8 @@ def test_no_python_evaluation(spark, small_dir, fn):
 
 def test_top_province_prunes_pushes_and_limits(spark, small_dir):
     df = provinces.top_province(spark, small_dir)
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in text
     scan = plan(df)
+    assert scan.count("WindowGroupLimit") >= 2 and "Partial" in scan and "Final" in scan
     assert "PushedFilters: [IsNotNull(total_cases)]" in scan
     assert "ReadSchema: struct<reported_at:timestamp,region_name:string,province_name:string,total_cases:bigint>" in scan
 
