@@ -41,3 +41,30 @@ def forecast_of(daily: DataFrame, horizon: int = 7, window_days: int = 28) -> Da
 def county_case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast each county's daily new cases for the seven days after its last report."""
     return forecast_of(county_daily_new_cases(spark, tables_dir))
+
+
+def forecast_backtest(daily: DataFrame, horizon: int = 7, window_days: int = 28) -> DataFrame:
+    """Mean absolute error of the forecast when each county's last ``horizon`` reported days
+    are held out and predicted from the days before, next to two baselines: predicting 0
+    and predicting the mean of the last seven calendar days. One row:
+    ``(rows, mae_trend, mae_last_week_mean, mae_zero)``."""
+    days_before_last = F.datediff(F.max("report_date").over(Window.partitionBy(*COUNTY)), F.col("report_date"))
+    tagged = daily.withColumn("_back", days_before_last)
+    train = tagged.filter(F.col("_back") >= horizon).drop("_back")
+    test = tagged.filter(F.col("_back") < horizon).drop("_back")
+    predicted = forecast_of(train, horizon=horizon, window_days=window_days) \
+        .select(*COUNTY, F.col("forecast_date").alias("report_date"), F.col("new_cases").alias("trend"))
+    recent = train.withColumn("_back", F.datediff(F.max("report_date").over(Window.partitionBy(*COUNTY)),
+                                                  F.col("report_date")))
+    week_mean = (recent.filter(F.col("_back") < 7).groupBy(*COUNTY)
+                 .agg((F.sum("new_cases") / 7.0).alias("week_mean")))
+    keys = COUNTY + ["report_date"]
+    scored = (test.join(predicted, [test[k].eqNullSafe(predicted[k]) for k in keys], "left")
+              .select(*[test[k] for k in keys], test["new_cases"], "trend"))
+    scored = (scored.join(week_mean, [scored[k].eqNullSafe(week_mean[k]) for k in COUNTY], "left")
+              .select("new_cases", F.coalesce("trend", F.lit(0.0)).alias("trend"),
+                      F.coalesce("week_mean", F.lit(0.0)).alias("week_mean")))
+    return scored.agg(F.count(F.lit(1)).alias("rows"),
+                      F.avg(F.abs(F.col("new_cases") - F.col("trend"))).alias("mae_trend"),
+                      F.avg(F.abs(F.col("new_cases") - F.col("week_mean"))).alias("mae_last_week_mean"),
+                      F.avg(F.abs(F.col("new_cases"))).alias("mae_zero"))

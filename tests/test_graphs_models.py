@@ -102,3 +102,12 @@ def test_two_waves_are_found(spark):
     assert got[0].start_day == start and got[1].end_day == start + dt.timedelta(days=159)
     assert abs((got[0].peak_day - start).days - 30) <= 4 and abs((got[1].peak_day - start).days - 120) <= 4
     assert sum(r.new_positive for r in got) == sum(series)
+
+
+def test_forecast_backtest_beats_baselines_on_a_trend(spark):
+    start = dt.date(2020, 3, 1)
+    rows = [("S", "C", 1, start + dt.timedelta(days=i), 10 + 5 * i) for i in range(60)]
+    daily = spark.createDataFrame(rows, "state string, county string, fips long, report_date date, new_cases long")
+    got = forecast.forecast_backtest(daily).first()
+    assert got.rows == 7
+    assert got.mae_trend < 1e-6 < got.mae_last_week_mean < got.mae_zero
