@@ -247,3 +247,31 @@ FROM rl FULL OUTER JOIN sums ON rl.region_code = sums.region_code AND rl.day = s
 WHERE rl.region_code IS NULL OR sums.region_code IS NULL
    OR rl.total_positive IS DISTINCT FROM sums.provinces_sum
 """
+
+
+def region_top_province_monthly_rise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and calendar month, the province whose cumulative positives rose most from
+    the previous month's last report to this month's last report (latest report per province
+    and day, null totals skipped; a province's first month counts from 0; ties: smallest
+    province name)."""
+    latest = latest_reports_of(_reports(spark, tables_dir)).filter(F.col("total_cases").isNotNull())
+    month_end = (latest.groupBy("region_code", "province_code", F.date_format("day", "yyyy-MM").alias("year_month"))
+                 .agg(F.max_by(F.struct("total_cases", "province_name"), F.col("day")).alias("_v")))
+    rows = month_end.select("region_code", "province_code", "year_month",
+                            F.col("_v.total_cases").alias("total_cases"), F.col("_v.province_name").alias("province_name"))
+    rises = previous_delta(rows, ["region_code", "province_code"], "year_month", "total_cases", "rise", first="self")
+    top = top_per_group(rises, ["region_code", "year_month"], [F.col("rise").desc(), F.col("province_name").asc()])
+    return top.select("region_code", "year_month", "province_code", "province_name", "rise")
+
+
+REGION_TOP_PROVINCE_MONTHLY_RISE_SQL = f"""
+WITH {_LATEST_PROVINCE_CTE},
+me AS (SELECT region_code, province_code, strftime(day, '%Y-%m') AS year_month,
+              arg_max(total_cases, day) AS total_cases, arg_max(province_name, day) AS province_name
+       FROM latest WHERE total_cases IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, total_cases - coalesce(lag(total_cases) OVER (PARTITION BY region_code, province_code
+                                                             ORDER BY year_month), 0) AS rise FROM me)
+SELECT region_code, year_month, province_code, province_name, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY region_code, year_month ORDER BY rise DESC, province_name) AS rn
+  FROM r) t WHERE rn = 1
+"""
