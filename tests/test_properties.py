@@ -1,13 +1,15 @@
 """Property tests: the core operators equal plain-Python brute force on random inputs with
 many ties, whatever the row order and partitioning."""
 
+import datetime as dt
 import itertools
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from peakstats.operators import adjacent_period_change, global_order_delta, top_per_group
+from peakstats.operators import (adjacent_period_change, global_order_delta, missing_days, previous_delta,
+                                 top_per_group, trailing_calendar_mean)
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -61,3 +63,42 @@ def test_global_order_delta(spark, values, parts):
     ordered = sorted(values.items())
     want = {key: (v - ordered[i - 1][1] if i else 0) for i, (key, v) in enumerate(ordered)}
     assert got == want
+
+
+day_series = st.dictionaries(st.tuples(st.sampled_from(["p", "q"]), st.integers(0, 20)),
+                             st.one_of(st.none(), st.integers(-5, 50)), min_size=1, max_size=15)
+BASE = dt.date(2020, 3, 1)
+
+
+@SETTINGS
+@given(values=day_series, parts=st.integers(1, 3))
+def test_previous_delta_and_trailing_mean(spark, values, parts):
+    rows = [(p, BASE + dt.timedelta(days=d), v) for (p, d), v in values.items() if v is not None]
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "p string, day date, v long").repartition(parts)
+    got = {(r.p, r.day): (r.d, r.avg) for r in trailing_calendar_mean(
+        previous_delta(df, ["p"], "day", "v", "d", first="self"), ["p"], "day", "v", "avg").collect()}
+    want = {}
+    for p in {r[0] for r in rows}:
+        series = sorted((day, v) for q, day, v in rows if q == p)
+        for i, (day, v) in enumerate(series):
+            delta = v if i == 0 else v - series[i - 1][1]
+            window = sum(w for d2, w in series if 0 <= (day - d2).days <= 6)
+            want[(p, day)] = (delta, window / 7)
+    assert got == want
+
+
+@SETTINGS
+@given(values=day_series)
+def test_missing_days_inside_each_span(spark, values):
+    rows = [(p, BASE + dt.timedelta(days=d)) for (p, d) in values]
+    df = spark.createDataFrame(rows, "p string, day date")
+    got = sorted((r.p, r.day) for r in missing_days(df, ["p"], "day").collect())
+    want = []
+    for p in {r[0] for r in rows}:
+        days = {d for q, d in rows if q == p}
+        lo, hi = min(days), max(days)
+        want += [(p, lo + dt.timedelta(days=i)) for i in range((hi - lo).days + 1)
+                 if lo + dt.timedelta(days=i) not in days]
+    assert got == sorted(want)
