@@ -252,3 +252,15 @@ def test_csv_post_feed_with_list_text_hashtags(spark, tmp_path):
     streaming.hourly_post_counts_stream(spark, feed, out, ckpt, fmt="csv", trigger="available_now").awaitTermination()
     got = [(r.user_location, r.posts) for r in DocumentLog(out, ["user_location", "window_start"]).read(spark).collect()]
     assert got == [("Rome, IT", 2)]
+
+
+def test_empty_batch_writes_an_empty_document(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _write(feed, "a.json", BATCH_1)
+    _write(feed, "b.json", [])
+    streaming.top_province_per_batch_stream(spark, feed, out, ckpt, trigger="available_now",
+                                            max_files_per_trigger=1).awaitTermination()
+    docs = {json.loads(line)["batch_id"]: json.loads(line)["content"]
+            for p in glob.glob(out + "/batch_id=*/part-*.json") for line in open(p)}
+    assert sorted(docs) == [0, 1]
+    assert sorted(len(c) for c in docs.values()) == [0, 1]
