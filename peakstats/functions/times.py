@@ -63,8 +63,10 @@ def month_end(day) -> Column:
 
 
 def week_start(day) -> Column:
-    """The Monday on or before the date."""
-    return F.date_trunc("week", _col(day)).cast("date")
+    """The Monday on or before the date (date arithmetic only: dayofweek is 1 for Sunday,
+    2 for Monday, ...)."""
+    d = _col(day)
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
 def quarter_label(day) -> Column:

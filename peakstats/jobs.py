@@ -16,6 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakstats.functions import utc_day
 from peakstats.models.sentiment import train_sentiment_model
 from peakstats.plans import counties, provinces, regions, states, tweets, world
 from peakstats.session import build_session, new_work_path
@@ -128,7 +129,7 @@ def clean_tweets_job(spark, input_path, output_path, quarantine_path, fmt="csv")
     with a reason."""
     rows, malformed = load_with_malformed(spark, input_path, "tweets", fmt)
     clean, bad = tweets.split_tweets(rows)
-    write_partitioned(clean.withColumn("post_date", F.to_date("posted_at")), output_path,
+    write_partitioned(clean.withColumn("post_date", utc_day("posted_at")), output_path,
                       ["post_date"], mode="dynamic")
     bad.select(F.to_json(F.struct(*[c for c in bad.columns if c != "reason"])).alias("line"), "reason") \
         .unionByName(malformed).write.mode("append").json(quarantine_path)
