@@ -168,6 +168,17 @@ def user_profiles_job(spark, input_path, profiles_path, fmt="parquet"):
     spark.read.parquet(staging).write.mode("overwrite").parquet(profiles_path)
 
 
+def run_query_job(spark, tables_dir, output_path, query, output_format="parquet"):
+    """Run any catalogued query over the tables in ``tables_dir`` and save its result
+    (parquet, JSON documents or CSV with a header); fails if the output exists."""
+    from peakstats.catalog import queries
+    result = queries()[query](spark, tables_dir)
+    if output_format == "json":
+        write_documents(result, output_path)
+    else:
+        result.write.mode("errorifexists").option("header", True).format(output_format).save(output_path)
+
+
 def train_sentiment_job(spark, tables_dir, model_path):
     """Train the post sentiment model, save it, and report held-out accuracy."""
     _, accuracy = train_sentiment_model(spark, tables_dir, model_path)
@@ -194,14 +205,26 @@ JOBS = {
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="peakstats.jobs", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(JOBS) + ["train-sentiment"])
-    parser.add_argument("--input", required=True, help="input path (a tables folder for train-sentiment)")
-    parser.add_argument("--output", required=True, help="output path (model path for train-sentiment)")
+    parser.add_argument("job", choices=sorted(JOBS) + ["train-sentiment", "run", "list"])
+    parser.add_argument("--input", help="input path (a tables folder for run and train-sentiment)")
+    parser.add_argument("--output", help="output path (model path for train-sentiment)")
+    parser.add_argument("--query", help="query name for run (see the list job)")
+    parser.add_argument("--output-format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--quarantine", help="quarantine path for the cleaning jobs")
     parser.add_argument("--format", choices=["parquet", "csv"], help="input format")
     parser.add_argument("--semantics", choices=["as_coded", "as_documented"], default="as_coded")
     args = parser.parse_args(argv)
+    if args.job == "list":
+        from peakstats.catalog import describe
+        for name, summary in describe():
+            print(f"{name:45s} {summary}")
+        return
+    if not args.input or not args.output:
+        parser.error("--input and --output are required")
     spark = build_session(f"peakstats-{args.job}")
+    if args.job == "run":
+        run_query_job(spark, args.input, args.output, args.query, args.output_format)
+        return
     if args.job == "train-sentiment":
         train_sentiment_job(spark, args.input, args.output)
         return

@@ -102,3 +102,12 @@ def test_clean_tweets_from_a_raw_csv_export(spark, tables, tmp_path):
     assert got.count() == want.count()
     pick = lambda df: sorted((r.tweet_id, tuple(r.hashtags or ()), r.body) for r in df.select("tweet_id", "hashtags", "body").collect())
     assert pick(got) == pick(want)
+
+
+def test_catalogue_and_run_job(spark, tables, tmp_path):
+    from peakstats import catalog
+    names = catalog.queries()
+    assert {"top_province", "peak_month", "tweet_sentiment_classifier", "epidemic_wave_segmentation"} <= set(names)
+    assert all(summary for _, summary in catalog.describe())
+    jobs.run_query_job(spark, tables, str(tmp_path / "out"), "region_peak_icu_day", "json")
+    assert len(_docs(str(tmp_path / "out"))) == regions.region_peak_icu_day(spark, tables).count()
