@@ -22,55 +22,71 @@ BATCH_COL = "batch_id"
 class DocumentLog:
     """Upserts of documents keyed by ``keys`` into ``path``, one folder per batch.
 
-    ``compact`` writes the current documents as a snapshot next to the log
-    (``<path>.snapshots/upto=<batch_id>``) and then records that batch id in a one-row marker
-    table (``<path>.snapshots/latest``); reads combine the marked snapshot with only the
-    batches after it, so the cost of a read stays bounded however long a stream runs. A
-    missing marker only means a longer read, never a wrong one.
-    Folders are never deleted: retention of old batches and snapshots is left to the
-    operator of the shared file system."""
+    Batches land in ``<path>/generation=<g>/batch_id=<n>``. ``compact`` writes the current
+    documents as a snapshot (``<path>.snapshots/upto=<n>``) and records ``(upto, generation)``
+    in a one-row marker table (``<path>.snapshots/latest``); later batches go to the next
+    generation. A read lists only the snapshot and the current generation, so both the data
+    read and the folders listed stay bounded however long a stream runs. Nothing is deleted:
+    retention of old generations is left to the operator of the shared file system. A crash
+    between the snapshot and the marker only means the next read is longer, never wrong, and
+    replaying a batch rewrites documents that are already current."""
 
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.snapshots = f"{self.path}.snapshots"
 
+    def _marker(self, spark: SparkSession) -> tuple[int | None, int]:
+        try:
+            rows = spark.read.schema("upto long, generation long").parquet(f"{self.snapshots}/latest").collect()
+        except AnalysisException:
+            return None, 0
+        if not rows:
+            return None, 0
+        row = max(rows, key=lambda r: r.upto)
+        return row.upto, row.generation
+
     def upsert(self, docs: DataFrame, batch_id: int) -> None:
         """Record ``docs`` as the newest version of their keys. Rewriting the same batch id
         replaces that batch's folder, so a retried batch is neither lost nor doubled."""
-        docs.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
-
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        try:
-            marker = spark.read.schema("upto long").parquet(f"{self.snapshots}/latest").collect()
-        except AnalysisException:
-            return None
-        return max(r.upto for r in marker) if marker else None
+        _, generation = self._marker(docs.sparkSession)
+        docs.write.mode("overwrite").parquet(f"{self.path}/generation={generation}/{BATCH_COL}={int(batch_id)}")
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """Current documents: the newest version of every key."""
-        reader = spark.read
+        upto, generation = self._marker(spark)
+        batch_schema = None
         if schema is not None:
-            reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())]))
-        versions = reader.parquet(self.path)
-        upto = self._latest_snapshot(spark)
+            batch_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+        parts = []
+        try:
+            reader = spark.read.schema(batch_schema) if batch_schema is not None else spark.read
+            recent = reader.parquet(f"{self.path}/generation={generation}")
+            parts.append(recent if upto is None else recent.filter(F.col(BATCH_COL) > upto))
+        except AnalysisException:
+            if upto is None:
+                raise
         if upto is not None:
-            base = spark.read.parquet(f"{self.snapshots}/upto={upto}")
-            versions = versions.filter(F.col(BATCH_COL) > upto).unionByName(base)
+            parts.append(spark.read.parquet(f"{self.snapshots}/upto={upto}"))
+        versions = parts[0]
+        for extra in parts[1:]:
+            versions = versions.unionByName(extra)
         w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COL).desc())
         newest = versions.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1)
         return newest.drop("_v", BATCH_COL)
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Snapshot the documents as of ``batch_id`` (idempotent for the same batch id)."""
+        """Snapshot the documents as of ``batch_id`` and start a new generation."""
+        _, generation = self._marker(spark)
         current = self.read(spark).withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
         current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(batch_id)}")
-        spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("upto")) \
+        spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("upto"),
+                              F.lit(generation + 1).cast("long").alias("generation")) \
             .write.mode("overwrite").parquet(f"{self.snapshots}/latest")
 
     def exists(self, spark: SparkSession) -> bool:
         try:
-            spark.read.parquet(self.path).limit(0).collect()
+            self.read(spark).limit(0).collect()
             return True
         except AnalysisException:
             return False

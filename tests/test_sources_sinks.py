@@ -112,3 +112,9 @@ def test_document_log_compaction_keeps_the_current_documents(spark, tmp_path):
             log.compact(spark, batch)
     log.upsert(spark.createDataFrame([(2, "e")], "k int, v string"), 3)
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, "c"), (2, "e"), (3, "d")]
+    # batches after the snapshot start a new generation; reads list only that one
+    assert os.path.isdir(tmp_path / "docs" / "generation=1" / "batch_id=2")
+    assert not os.path.isdir(tmp_path / "docs" / "generation=0" / "batch_id=2")
+    log.compact(spark, 3)
+    log.upsert(spark.createDataFrame([(3, "f")], "k int, v string"), 4)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, "c"), (2, "e"), (3, "f")]
