@@ -6,6 +6,8 @@ import glob
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,3 +120,28 @@ def test_document_log_compaction_keeps_the_current_documents(spark, tmp_path):
     log.compact(spark, 3)
     log.upsert(spark.createDataFrame([(3, "f")], "k int, v string"), 4)
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, "c"), (2, "e"), (3, "f")]
+
+
+def test_first_line_and_fail_on_malformed(spark, tmp_path):
+    from peakstats.sources import first_line
+    path = tmp_path / "lines.txt"
+    path.write_text("h0,h1\n0,2020-03-01T17:00:00\n")
+    assert first_line(spark, str(path)) == "h0,h1"
+    lines = spark.createDataFrame([("0,2020-03-01T17:00:00",), ("1,garbage",)], "value string")
+    with pytest.raises(Exception):
+        project_positional(lines, [(1, "day", T.DateType())], on_malformed="fail").collect()
+
+
+def test_running_winners_also_reach_a_database_client(spark, tmp_path):
+    from peakstats import streaming
+    feed, out, ckpt, db = (str(tmp_path / n) for n in ("feed", "out", "ckpt", "db"))
+    os.makedirs(feed)
+    os.makedirs(db)
+    rows = [{"report_id": 1, "reported_at": "2020-03-01T17:00:00Z", "region_name": "North", "province_code": 1,
+             "province_name": "Alpha", "total_cases": 4, "received_at": "2020-03-01T18:00:00Z"}]
+    with open(os.path.join(feed, "a.json"), "w") as f:
+        f.write("\n".join(json.dumps(r) for r in rows) + "\n")
+    sink = ClientDocumentSink(lambda: FileClient(db), "top_province", ["day", "region_name"])
+    streaming.top_province_stream(spark, feed, out, ckpt, client_sink=sink).awaitTermination()
+    sent = [d for p in glob.glob(db + "/*.json") for d in json.load(open(p))["docs"]]
+    assert sent == [{"day": "2020-03-01", "region_name": "North", "province_name": "Alpha", "total_cases": 4}]
