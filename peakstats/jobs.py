@@ -221,6 +221,10 @@ def main(argv=None) -> None:
         return
     if not args.input or not args.output:
         parser.error("--input and --output are required")
+    if args.job == "run":
+        from peakstats.catalog import queries
+        if args.query not in queries():
+            parser.error(f"unknown query {args.query!r}; the list job shows the names")
     spark = build_session(f"peakstats-{args.job}")
     if args.job == "run":
         run_query_job(spark, args.input, args.output, args.query, args.output_format)
