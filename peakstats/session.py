@@ -67,14 +67,23 @@ def shared_folder(spark: SparkSession) -> str:
     session names none, a local session (tests, a laptop) gets a fresh temporary folder,
     registered as the checkpoint folder so later calls agree on it; a cluster session
     must name a shared folder, since executors on other machines cannot see a local one.
+    The setting is read through ``spark.conf`` first, which also works for Spark Connect
+    sessions (they have no SparkContext).
     """
-    sc = spark.sparkContext
-    folder = sc.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        try:
-            folder = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            folder = None
+    folder = None
+    try:
+        folder = spark.conf.get("spark.checkpoint.dir")
+    except Exception:
+        folder = None
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a folder on the shared file system")
+        return folder.rstrip("/")
+    folder = folder or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         current = sc.getCheckpointDir()
         if current:
