@@ -264,3 +264,17 @@ def test_empty_batch_writes_an_empty_document(spark, tmp_path):
             for p in glob.glob(out + "/batch_id=*/part-*.json") for line in open(p)}
     assert sorted(docs) == [0, 1]
     assert sorted(len(c) for c in docs.values()) == [0, 1]
+
+
+def test_hourly_counts_with_a_bounded_dedup_horizon(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    posts = [_post(1, "Rome", "2020-07-25 10:05:00", "2020-07-25T12:00:00Z"),
+             _post(2, "Rome", "2020-07-25 10:55:00", "2020-07-25T12:00:00Z")]
+    _write(feed, "a.json", posts)
+    # a repeat two days later and a late post for the same hour
+    _write(feed, "b.json", [_post(1, "Rome", "2020-07-25 10:05:00", "2020-07-27T12:00:00Z"),
+                            _post(3, "Rome", "2020-07-25 10:30:00", "2020-07-27T12:00:00Z")])
+    streaming.hourly_post_counts_stream(spark, feed, out, ckpt, trigger="available_now", max_files_per_trigger=1,
+                                        dedup_horizon="7 days").awaitTermination()
+    got = [r.posts for r in DocumentLog(out, ["user_location", "window_start"]).read(spark).collect()]
+    assert got == [3]
