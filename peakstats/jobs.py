@@ -65,10 +65,10 @@ def raw_line(df: DataFrame) -> F.Column:
 
 def top_death_increase_job(spark, input_path, output_path, fmt="csv", year=2020,
                            country="Mainland China", semantics="as_coded"):
-    """One JSON document per month: month, province_state, increase."""
+    """One JSON document per month: month, province, increase."""
     reports = load(spark, input_path, "world_reports", fmt)
     fn = world.top_death_increase_of if semantics == "as_coded" else world.top_death_increase_documented_of
-    write_documents(fn(reports, year, country), output_path)
+    write_documents(fn(reports, year, country).withColumnRenamed("province_state", "province"), output_path)
 
 
 def top_icu_share_job(spark, input_path, output_path, fmt="parquet"):
@@ -135,10 +135,15 @@ def clean_tweets_job(spark, input_path, output_path, quarantine_path, fmt="csv")
         .unionByName(malformed).write.mode("append").json(quarantine_path)
 
 
-def province_latest_job(spark, input_path, output_path, fmt="parquet"):
-    """Latest report per province and day, partitioned by day, merged into the days that
-    the input touches (other days of an existing table are left as they are)."""
+def province_latest_job(spark, input_path, output_path, fmt="parquet", merge=False):
+    """Latest report per province and day, written partitioned by day. The days present in
+    the input are overwritten and all other days of an existing table are left as they are;
+    with ``merge=True`` the input's reports are merged with those already stored for those
+    days instead (the newer report wins), so a partial resend cannot drop a province."""
     latest = provinces.latest_reports_of(load(spark, input_path, "province_reports", fmt))
+    if not merge:
+        write_partitioned(latest, output_path, ["day"], mode="dynamic")
+        return
     merge_latest_into(spark, latest, output_path, ["province_code", "day"],
                       [F.col("received_at").desc(), F.col("report_id").desc()], "day",
                       new_work_path(spark, "province-latest-staging"))
@@ -213,6 +218,7 @@ def main(argv=None) -> None:
     parser.add_argument("--quarantine", help="quarantine path for the cleaning jobs")
     parser.add_argument("--format", choices=["parquet", "csv"], help="input format")
     parser.add_argument("--semantics", choices=["as_coded", "as_documented"], default="as_coded")
+    parser.add_argument("--merge", action="store_true", help="province-latest: merge instead of overwrite")
     args = parser.parse_args(argv)
     if args.job == "list":
         from peakstats.catalog import describe
@@ -239,6 +245,8 @@ def main(argv=None) -> None:
         kwargs["quarantine_path"] = args.quarantine or f"{args.output.rstrip('/')}_quarantine"
     if args.job == "top-death-increase":
         kwargs["semantics"] = args.semantics
+    if args.job == "province-latest" and args.merge:
+        kwargs["merge"] = True
     JOBS[args.job](spark, args.input, args.output, **kwargs)
 
 

@@ -29,7 +29,7 @@ def test_death_increase_from_raw_csv_equals_table_result(spark, tables, tmp_path
     with open(os.path.join(raw, "part-zz-malformed.csv"), "w") as f:
         f.write("sno,observation_date\nnot-a-number,01/31/2020,x,Mainland China,x,bad,bad,bad\n")
     jobs.top_death_increase_job(spark, raw, str(tmp_path / "q2"))
-    got = sorted((d["month"], d["province_state"], d["increase"]) for d in _docs(str(tmp_path / "q2")))
+    got = sorted((d["month"], d["province"], d["increase"]) for d in _docs(str(tmp_path / "q2")))
     want = sorted(tuple(r) for r in world.top_death_increase(spark, tables).collect())
     assert got == want and len(got) > 0
 
@@ -111,3 +111,23 @@ def test_catalogue_and_run_job(spark, tables, tmp_path):
     assert all(summary for _, summary in catalog.describe())
     jobs.run_query_job(spark, tables, str(tmp_path / "out"), "region_peak_icu_day", "json")
     assert len(_docs(str(tmp_path / "out"))) == regions.region_peak_icu_day(spark, tables).count()
+
+
+def test_province_latest_overwrites_only_the_days_in_the_input(spark, tables, tmp_path):
+    from pyspark.sql import functions as F
+    out = str(tmp_path / "latest")
+    jobs.province_latest_job(spark, f"{tables}/province_reports.parquet", out)
+    full = spark.read.parquet(out)
+    days = [r.day for r in full.select("day").distinct().orderBy("day").limit(2).collect()]
+    total = full.count()
+    second_day = full.filter(F.col("day") == F.lit(days[1])).count()
+    # a reload of the first day with one province only: that day is replaced, the rest stays
+    part = str(tmp_path / "one_day")
+    one = spark.read.parquet(f"{tables}/province_reports.parquet")
+    one.filter(F.to_date("reported_at") == F.lit(days[0])).orderBy("province_code").limit(1).write.parquet(part)
+    jobs.province_latest_job(spark, part, out)
+    again = spark.read.parquet(out)
+    assert again.filter(F.col("day") == F.lit(days[0])).count() == 1
+    assert again.filter(F.col("day") == F.lit(days[1])).count() == second_day
+    jobs.province_latest_job(spark, f"{tables}/province_reports.parquet", out, merge=True)
+    assert spark.read.parquet(out).count() == total
