@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from peakstats.functions import utc_day
 from peakstats.models.sentiment import train_sentiment_model
+from peakstats.operators import adjacent_period_change, top_per_group
 from peakstats.plans import counties, provinces, regions, states, tweets, world
 from peakstats.session import build_session, new_work_path
 from peakstats.sinks import write_documents, write_key_value_lines, write_partitioned
@@ -90,10 +91,19 @@ def peak_tweet_day_job(spark, input_path, output_path, fmt="csv"):
                                   F.col("day").cast("string").alias("day")), output_path)
 
 
-def max_hospital_increase_job(spark, input_path, output_path, fmt="parquet"):
-    """One JSON document per state: state and monthly_increase."""
+def max_hospital_increase_job(spark, input_path, output_path, fmt="parquet", semantics="as_coded"):
+    """One JSON document per state: state and monthly_increase (``as_documented``: state,
+    year_month and increase of the month-end reading)."""
     rows = load(spark, input_path, "state_reports", fmt)
-    write_documents(states.max_increase_of(states.monthly_hospitalized_sums_of(rows)), output_path)
+    if semantics == "as_documented":
+        readings = states.hospitalized_readings_of(rows)
+        changes = adjacent_period_change(readings, ["state"], "_m", "reading", "change", missing="none") \
+            .filter(F.col("change").isNotNull())
+        result = top_per_group(changes, ["state"], [F.col("change").desc(), F.col("year_month").asc()]) \
+            .select("state", "year_month", F.col("change").alias("increase"))
+    else:
+        result = states.max_increase_of(states.monthly_hospitalized_sums_of(rows))
+    write_documents(result, output_path)
 
 
 # ---------------------------------------------------------------- cleaning and merging
@@ -243,7 +253,7 @@ def main(argv=None) -> None:
         kwargs["fmt"] = args.format
     if args.job.startswith("clean-") and args.job != "clean-county-reports":
         kwargs["quarantine_path"] = args.quarantine or f"{args.output.rstrip('/')}_quarantine"
-    if args.job == "top-death-increase":
+    if args.job in ("top-death-increase", "max-hospital-increase"):
         kwargs["semantics"] = args.semantics
     if args.job == "province-latest" and args.merge:
         kwargs["merge"] = True

@@ -131,3 +131,14 @@ def test_province_latest_overwrites_only_the_days_in_the_input(spark, tables, tm
     assert again.filter(F.col("day") == F.lit(days[1])).count() == second_day
     jobs.province_latest_job(spark, f"{tables}/province_reports.parquet", out, merge=True)
     assert spark.read.parquet(out).count() == total
+
+
+def test_hospital_increase_documents_in_both_semantics(spark, tables, tmp_path):
+    from peakstats.plans import states
+    jobs.max_hospital_increase_job(spark, f"{tables}/state_reports.parquet", str(tmp_path / "coded"))
+    jobs.max_hospital_increase_job(spark, f"{tables}/state_reports.parquet", str(tmp_path / "doc"),
+                                   semantics="as_documented")
+    coded = sorted((d["state"], d["monthly_increase"]) for d in _docs(str(tmp_path / "coded")))
+    doc = sorted((d["state"], d["year_month"], d["increase"]) for d in _docs(str(tmp_path / "doc")))
+    assert coded == sorted(tuple(r) for r in states.max_hospital_increase(spark, tables).collect())
+    assert doc == sorted(tuple(r) for r in states.max_hospital_increase_documented(spark, tables).collect())
