@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from peakstats.functions import utc_day
 from peakstats.models.sentiment import train_sentiment_model
-from peakstats.operators import adjacent_period_change, top_per_group
 from peakstats.plans import counties, provinces, regions, states, tweets, world
 from peakstats.session import build_session, new_work_path
 from peakstats.sinks import write_documents, write_key_value_lines, write_partitioned
@@ -96,11 +95,7 @@ def max_hospital_increase_job(spark, input_path, output_path, fmt="parquet", sem
     year_month and increase of the month-end reading)."""
     rows = load(spark, input_path, "state_reports", fmt)
     if semantics == "as_documented":
-        readings = states.hospitalized_readings_of(rows)
-        changes = adjacent_period_change(readings, ["state"], "_m", "reading", "change", missing="none") \
-            .filter(F.col("change").isNotNull())
-        result = top_per_group(changes, ["state"], [F.col("change").desc(), F.col("year_month").asc()]) \
-            .select("state", "year_month", F.col("change").alias("increase"))
+        result = states.max_hospital_increase_documented_of(rows)
     else:
         result = states.max_increase_of(states.monthly_hospitalized_sums_of(rows))
     write_documents(result, output_path)
