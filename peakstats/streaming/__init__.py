@@ -6,6 +6,7 @@ from peakstats.streaming.jobs import (
     top_province_stream, top_province_per_batch_stream, top_icu_share_stream, peak_tweet_day_stream,
     max_hospital_increase_stream, max_hospital_increase_per_batch_stream,
     hourly_post_counts_stream, dedup_state_feed_stream, upsert_province_latest_stream,
+    hospitalized_status_stream,
 )
 
 __all__ = [
@@ -13,4 +14,5 @@ __all__ = [
     "peak_tweet_day_stream",
     "max_hospital_increase_stream", "max_hospital_increase_per_batch_stream",
     "hourly_post_counts_stream", "dedup_state_feed_stream", "upsert_province_latest_stream",
+    "hospitalized_status_stream",
 ]

@@ -22,6 +22,7 @@ JOBS = {
     "hourly-post-counts": streaming.hourly_post_counts_stream,
     "dedup-state-feed": streaming.dedup_state_feed_stream,
     "upsert-province-latest": streaming.upsert_province_latest_stream,
+    "hospitalized-status": streaming.hospitalized_status_stream,
 }
 
 
