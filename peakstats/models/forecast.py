@@ -68,3 +68,9 @@ def forecast_backtest(daily: DataFrame, horizon: int = 7, window_days: int = 28)
                       F.avg(F.abs(F.col("new_cases") - F.col("trend"))).alias("mae_trend"),
                       F.avg(F.abs(F.col("new_cases") - F.col("week_mean"))).alias("mae_last_week_mean"),
                       F.avg(F.abs(F.col("new_cases"))).alias("mae_zero"))
+
+
+def county_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the seven-day county forecast does on each county's held-out last week:
+    mean absolute error next to last-week-mean and zero baselines (one row)."""
+    return forecast_backtest(county_daily_new_cases(spark, tables_dir))
