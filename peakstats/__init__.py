@@ -9,7 +9,9 @@ The library is organised in layers that each build on plain Spark DataFrames:
 * ``plans``     - the ready-made queries, one function per query taking ``(spark, tables_dir)``
 * ``sinks``     - text, document and partitioned-table writers
 * ``streaming`` - Structured Streaming versions of the queries that run continuously
-* ``models``    - Spark ML jobs (sentiment, forecasting, clustering) over the same tables
+* ``models``    - Spark ML jobs (sentiment, forecasting, clustering, waves) over the same tables
+* ``jobs``      - command-line batch jobs that read an input path and write their result
+* ``catalog``   - every ready-made query by name
 """
 
 __version__ = "0.1.0"
