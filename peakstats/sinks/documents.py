@@ -23,9 +23,9 @@ class DocumentLog:
     """Upserts of documents keyed by ``keys`` into ``path``, one folder per batch.
 
     Batches land in ``<path>/generation=<g>/batch_id=<n>``. ``compact`` writes the current
-    documents as a snapshot (``<path>.snapshots/upto=<n>``) and records ``(upto, generation)``
-    in a one-row marker table (``<path>.snapshots/latest``); later batches go to the next
-    generation. A read lists only the snapshot and the current generation, so both the data
+    documents as a snapshot (``<path>.snapshots/upto=<n>``) and then adds a row ``(upto,
+    generation)`` to the marker table (``<path>.snapshots/latest``), whose earlier rows are never
+    touched; later batches go to the next generation. A read lists only the snapshot and the current generation, so both the data
     read and the folders listed stay bounded however long a stream runs. Nothing is deleted:
     retention of old generations is left to the operator of the shared file system. A crash
     between the snapshot and the marker only means the next read is longer, never wrong, and
@@ -76,13 +76,16 @@ class DocumentLog:
         return newest.drop("_v", BATCH_COL)
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Snapshot the documents as of ``batch_id`` and start a new generation."""
-        _, generation = self._marker(spark)
+        """Snapshot the documents as of ``batch_id`` and start a new generation. Repeating it for a
+        batch that has its snapshot changes nothing."""
+        upto, generation = self._marker(spark)
+        if upto is not None and upto >= batch_id:
+            return
         current = self.read(spark).withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
         current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(batch_id)}")
         spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("upto"),
                               F.lit(generation + 1).cast("long").alias("generation")) \
-            .write.mode("overwrite").parquet(f"{self.snapshots}/latest")
+            .write.mode("append").parquet(f"{self.snapshots}/latest")
 
     def exists(self, spark: SparkSession) -> bool:
         try:

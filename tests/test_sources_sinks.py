@@ -5,6 +5,7 @@ up for the tests."""
 import glob
 import json
 import os
+import shutil
 
 import pytest
 
@@ -69,6 +70,37 @@ def test_merge_latest_is_idempotent(spark, tmp_path):
     assert got == [(1, "d1", 11), (1, "d2", 5), (2, "d1", 20)]
 
 
+def test_merge_repeated_after_a_crash_restores_lost_rows(spark, tmp_path):
+    out, schema = str(tmp_path / "latest"), "k int, day string, t int"
+    merge = lambda rows, staging: merge_latest_into(spark, spark.createDataFrame(rows, schema), out, ["k", "day"],
+                                                    [F.col("t").desc()], "day", str(tmp_path / staging))
+    merge([(1, "d1", 1), (2, "d1", 1), (3, "d2", 1)], "s0")
+    merge([(1, "d1", 2)], "s1")
+    # the job died after it had removed the day's files and before the new ones came
+    shutil.rmtree(tmp_path / "latest" / "day=d1")
+    merge([(1, "d1", 2)], "s1")
+    assert sorted((r.k, r.day, r.t) for r in spark.read.parquet(out).collect()) == [(1, "d1", 2), (2, "d1", 1), (3, "d2", 1)]
+
+
+def test_document_log_survives_a_lost_marker_write_and_a_replay(spark, tmp_path):
+    log = DocumentLog(str(tmp_path / "docs"), ["k"])
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v string")
+    log.upsert(rows((1, "a"), (2, "b")), 0)
+    log.compact(spark, 0)
+    log.upsert(rows((1, "c")), 1)
+    markers = set(os.listdir(tmp_path / "docs.snapshots" / "latest"))
+    log.compact(spark, 1)
+    # the second snapshot is there, but its marker was not written
+    for name in set(os.listdir(tmp_path / "docs.snapshots" / "latest")) - markers:
+        os.remove(tmp_path / "docs.snapshots" / "latest" / name)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, "c"), (2, "b")]
+    for _ in range(2):
+        log.upsert(rows((1, "c")), 1)
+        log.compact(spark, 1)
+    log.upsert(rows((2, "d")), 2)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [(1, "c"), (2, "d")]
+
+
 def test_document_log_newest_wins_and_replay_is_harmless(spark, tmp_path):
     log = DocumentLog(str(tmp_path / "docs"), ["k"])
     log.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
