@@ -16,15 +16,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakstats.functions import utc_day
+from peakstats.functions import mdy_date, utc_day
 from peakstats.models.sentiment import train_sentiment_model
 from peakstats.plans import counties, provinces, regions, states, tweets, world
 from peakstats.session import build_session, new_work_path
 from peakstats.sinks import write_documents, write_key_value_lines, write_partitioned
-from peakstats.sinks.tables import merge_latest_into
+from peakstats.sinks.tables import append_new, merge_latest_into, read_existing
 from peakstats.sources import SCHEMAS, read_delimited
 from peakstats.sources.tables import text_schema, typed_from_text
-from peakstats.sources.text import CORRUPT_COL
+from peakstats.sources.text import CORRUPT_COL, first_line
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +55,29 @@ def load_with_malformed(spark: SparkSession, path: str, table: str, fmt: str = "
     return good, bad
 
 
-def raw_line(df: DataFrame) -> F.Column:
-    """A row's fields joined by commas, as a record of the line it came from."""
-    return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns
-                              if c != "reason"])
+LINE_COL = "source_line"
+
+
+def load_with_lines(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    """(well-formed rows with the text they came from as ``source_line``, malformed lines as ``line``
+    and ``reason``), for tables whose rows are single lines. A CSV line is kept character for
+    character; a parquet row has no text, so its fields are joined by commas."""
+    if fmt != "csv":
+        rows = load(spark, path, table, fmt)
+        text = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in rows.columns])
+        return rows.withColumn(LINE_COL, text), rows.limit(0).select(F.lit("").alias("line"), F.lit("").alias("reason"))
+    lines = spark.read.text(path)
+    header = first_line(spark, path) or ""
+    fields = text_schema(table).fields
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{CORRUPT_COL}` string"
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL, "quote": '"', "escape": '"'}
+    parsed = (lines.where(F.col("value") != F.lit(header))
+              .select(F.col("value").alias(LINE_COL), F.from_csv("value", F.lit(schema), options).alias("_row"))
+              .select(LINE_COL, "_row.*"))
+    good = parsed.where(F.col(CORRUPT_COL).isNull()).drop(CORRUPT_COL)
+    bad = parsed.where(F.col(CORRUPT_COL).isNotNull()).select(
+        F.col(LINE_COL).alias("line"), F.lit("line does not match the declared schema").alias("reason"))
+    return typed_from_text(good, table), bad
 
 
 # ---------------------------------------------------------------- peak queries with text and document outputs
@@ -103,41 +122,65 @@ def max_hospital_increase_job(spark, input_path, output_path, fmt="parquet", sem
 
 # ---------------------------------------------------------------- cleaning and merging
 
+def _quarantine(bad: DataFrame, malformed: DataFrame, path: str) -> None:
+    """Record rejected lines; those that an earlier load recorded aren't repeated."""
+    append_new(bad.select(F.col(LINE_COL).alias("line"), "reason").unionByName(malformed), path, "json")
+
+
 def clean_world_reports_job(spark, input_path, output_path, quarantine_path, fmt="csv"):
     """Typed place-days partitioned by year and month; malformed lines and rows whose date
-    does not parse are quarantined with their raw line and a reason."""
-    rows, malformed = load_with_malformed(spark, input_path, "world_reports", fmt)
-    merged, bad = world.split_world_reports(rows)
+    does not parse are quarantined with their raw line and a reason.
+
+    The source rows are merged by their number into ``<output>_rows``, and the months that the
+    input touches are counted anew from there, so loads in parts equal one load, and repeating
+    a load changes nothing."""
+    rows, malformed = load_with_lines(spark, input_path, "world_reports", fmt)
+    _, bad = world.split_world_reports(rows)
+    _quarantine(bad, malformed, quarantine_path)
+    dated = (rows.drop(LINE_COL).withColumn("report_month", F.date_format(mdy_date("observation_date"), "yyyy-MM"))
+             .where(F.col("report_month").isNotNull()))
+    source_path = f"{output_path.rstrip('/')}_rows"
+    merge_latest_into(spark, dated, source_path, ["sno"], [F.col(c).desc() for c in dated.columns], "report_month",
+                      new_work_path(spark, "world-rows"))
+    months = [r[0] for r in dated.select("report_month").distinct().collect()]
+    merged, _ = world.split_world_reports(spark.read.schema(dated.schema).parquet(source_path).where(F.col("report_month").isin(months)))
     write_partitioned(merged.withColumn("year", F.year("day")).withColumn("month", F.month("day")),
                       output_path, ["year", "month"], mode="dynamic")
-    bad.select(raw_line(bad).alias("line"), "reason").unionByName(malformed) \
-        .write.mode("append").json(quarantine_path)
 
 
 def clean_county_reports_job(spark, input_path, output_path, fmt="parquet"):
-    """Deduplicated county rows with new cases and deaths, partitioned by report month."""
-    clean = counties.clean_county_reports_of(load(spark, input_path, "county_reports", fmt))
+    """Deduplicated county rows with new cases and deaths, partitioned by report month.
+
+    New cases are differences from the report before, which another load may have brought. So the
+    source rows are collected in ``<output>_rows``, and the table is derived from all of them."""
+    rows = load(spark, input_path, "county_reports", fmt)
+    source_path = f"{output_path.rstrip('/')}_rows"
+    append_new(rows, source_path)
+    clean = counties.clean_county_reports_of(spark.read.schema(rows.schema).parquet(source_path))
     write_partitioned(clean.withColumn("report_month", F.date_format("report_date", "yyyy-MM")),
                       output_path, ["report_month"], mode="dynamic")
 
 
 def clean_state_reports_job(spark, input_path, output_path, quarantine_path, fmt="parquet"):
-    """Typed state rows partitioned by month; rows with an impossible day code quarantined."""
-    clean, bad = states.split_state_reports(load(spark, input_path, "state_reports", fmt))
-    write_partitioned(clean.withColumn("month", F.date_format("day", "yyyy-MM")), output_path,
-                      ["month"], mode="dynamic")
-    bad.select(raw_line(bad).alias("line"), "reason").write.mode("append").json(quarantine_path)
+    """Typed state rows merged by state and day into a table partitioned by month; rows with an
+    impossible day code quarantined."""
+    rows, malformed = load_with_lines(spark, input_path, "state_reports", fmt)
+    clean, bad = states.split_state_reports(rows)
+    _quarantine(bad, malformed, quarantine_path)
+    clean = clean.withColumn("month", F.date_format("day", "yyyy-MM"))
+    merge_latest_into(spark, clean, output_path, ["state", "day"], [F.col(c).desc_nulls_last() for c in clean.columns],
+                      "month", new_work_path(spark, "state-reports"))
 
 
 def clean_tweets_job(spark, input_path, output_path, quarantine_path, fmt="csv"):
-    """Posts once each with parsed times, partitioned by post date; invalid times quarantined
-    with a reason."""
+    """Posts merged by tweet_id with parsed times, partitioned by post date; invalid times
+    quarantined with a reason."""
     rows, malformed = load_with_malformed(spark, input_path, "tweets", fmt)
     clean, bad = tweets.split_tweets(rows)
-    write_partitioned(clean.withColumn("post_date", utc_day("posted_at")), output_path,
-                      ["post_date"], mode="dynamic")
-    bad.select(F.to_json(F.struct(*[c for c in bad.columns if c != "reason"])).alias("line"), "reason") \
-        .unionByName(malformed).write.mode("append").json(quarantine_path)
+    line = F.to_json(F.struct(*[c for c in bad.columns if c != "reason"]))
+    _quarantine(bad.select(line.alias(LINE_COL), "reason"), malformed, quarantine_path)
+    merge_latest_into(spark, clean.withColumn("post_date", utc_day("posted_at")), output_path, ["tweet_id"],
+                      [F.col("ingested_at").desc()], "post_date", new_work_path(spark, "tweets"))
 
 
 def province_latest_job(spark, input_path, output_path, fmt="parquet", merge=False):
@@ -162,20 +205,32 @@ def region_latest_job(spark, input_path, output_path, fmt="parquet"):
 
 def user_profiles_job(spark, input_path, profiles_path, fmt="parquet"):
     """Merge the input's author profiles into the profile table at ``profiles_path``: per
-    author the newer ingestion wins; post counts add up over the merged inputs."""
-    fresh = tweets.profile_versions_of(load(spark, input_path, "tweets", fmt))
-    staging = new_work_path(spark, "profiles-staging")
-    try:
-        current = spark.read.parquet(profiles_path)
-        both = fresh.unionByName(current)
-    except Exception:
-        both = fresh
+    author the newer ingestion wins, and ``posts`` counts the distinct posts of all loads, whose
+    ids are kept in ``<profiles>_posts``. Repeated and overlapping loads change nothing.
+
+    The table is replaced from a finished copy in ``<profiles>_versions``. If the job dies while it
+    does so, the next run starts from that copy."""
+    posts = load(spark, input_path, "tweets", fmt)
+    base = profiles_path.rstrip("/")
+    ids = posts.select("user_name", "tweet_id").distinct()
+    append_new(ids, f"{base}_posts")
+    counts = (spark.read.schema(ids.schema).parquet(f"{base}_posts").distinct()
+              .groupBy("user_name").agg(F.count(F.lit(1)).alias("posts")))
+    fresh = tweets.profile_versions_of(posts)
+    log_schema = "version long"
+    versions = read_existing(spark, f"{base}_versions/log", log_schema)
+    last = versions.agg(F.max("version")).first()[0] if versions is not None else None
+    current = read_existing(spark, profiles_path if last is None else f"{base}_versions/{last}", fresh.schema)
+    both = fresh if current is None else fresh.unionByName(current)
     newest = F.max_by(F.struct(*[c for c in fresh.columns if c not in ("user_name", "posts")]),
                       F.struct("profile_ingested_at", "profile_tweet_id"))
-    merged = (both.groupBy("user_name").agg(newest.alias("_p"), F.sum("posts").alias("posts"))
-              .select("user_name", "_p.*", "posts").select(*fresh.columns))
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(profiles_path)
+    profiles = both.groupBy("user_name").agg(newest.alias("_p")).select("user_name", "_p.*")
+    merged = profiles.join(counts, profiles["user_name"].eqNullSafe(counts["user_name"])).drop(counts["user_name"])
+    version = (last or 0) + 1
+    merged.select(*fresh.columns).write.mode("overwrite").parquet(f"{base}_versions/{version}")
+    spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(f"{base}_versions/log")
+    spark.read.schema(fresh.schema).parquet(f"{base}_versions/{version}").write.mode("overwrite").parquet(profiles_path)
+    spark.catalog.refreshByPath(profiles_path)
 
 
 def run_query_job(spark, tables_dir, output_path, query, output_format="parquet"):

@@ -60,15 +60,54 @@ def test_cleaning_jobs_partition_and_quarantine(spark, tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "c")).count() == counties.clean_county_reports(spark, tables).count()
 
 
-def test_profile_merge_is_idempotent(spark, tables, tmp_path):
-    out = str(tmp_path / "profiles")
-    jobs.user_profiles_job(spark, f"{tables}/tweets.parquet", out)
-    once = sorted(tuple(r) for r in spark.read.parquet(out).drop("posts").collect())
-    jobs.user_profiles_job(spark, f"{tables}/tweets.parquet", out)
-    again = sorted(tuple(r) for r in spark.read.parquet(out).drop("posts").collect())
-    assert once == again
-    latest = sorted(tuple(r) for r in tweets.user_profiles_latest(spark, tables).drop("posts").collect())
-    assert [r[:8] for r in once] == latest
+def _rows(spark, path, *columns):
+    df = spark.read.parquet(path)
+    return sorted((tuple(r) for r in df.select(*(columns or sorted(df.columns))).collect()), key=repr)
+
+
+def test_profiles_from_repeated_and_overlapping_loads_equal_one_load(spark, tables, tmp_path):
+    posts = spark.read.parquet(f"{tables}/tweets.parquet")
+    for name, part in (("a", "tweet_id % 3 < 2"), ("b", "tweet_id % 3 > 0")):
+        posts.where(part).write.parquet(str(tmp_path / name))
+    out, whole = str(tmp_path / "profiles"), str(tmp_path / "whole")
+    for name in ("a", "b", "a"):
+        jobs.user_profiles_job(spark, str(tmp_path / name), out)
+    jobs.user_profiles_job(spark, f"{tables}/tweets.parquet", whole)
+    assert _rows(spark, out) == _rows(spark, whole)
+    latest = tweets.user_profiles_latest(spark, tables)
+    assert _rows(spark, out, *latest.columns) == sorted((tuple(r) for r in latest.collect()), key=repr)
+
+
+def test_profiles_that_cannot_be_read_stop_the_job(spark, tables, tmp_path):
+    out = tmp_path / "profiles"
+    out.mkdir()
+    (out / "part-0.parquet").write_bytes(b"not a parquet file, made for this test")
+    with pytest.raises(Exception):
+        jobs.user_profiles_job(spark, f"{tables}/tweets.parquet", str(out))
+    assert (out / "part-0.parquet").read_bytes().startswith(b"not a parquet")
+
+
+@pytest.mark.parametrize("table, job, split", [
+    ("world_reports", jobs.clean_world_reports_job, "sno % 2 = 0"),
+    ("county_reports", jobs.clean_county_reports_job, "day(report_date) % 2 = 0"),
+    ("state_reports", jobs.clean_state_reports_job, "day_code % 2 = 0"),
+    ("tweets", jobs.clean_tweets_job, "tweet_id % 2 = 0")])
+def test_loads_in_parts_equal_one_load_and_repeats_change_nothing(spark, tables, tmp_path, table, job, split):
+    rows = spark.read.parquet(f"{tables}/{table}.parquet")
+    rows.where(split).write.parquet(str(tmp_path / "a"))
+    rows.where(f"not coalesce({split}, false)").write.parquet(str(tmp_path / "b"))
+    kept = table != "county_reports"
+
+    def load(source, name):
+        job(spark, source, str(tmp_path / name), *([str(tmp_path / f"{name}_bad")] if kept else []), fmt="parquet")
+
+    load(f"{tables}/{table}.parquet", "whole")
+    for part in ("a", "b", "a"):
+        load(str(tmp_path / part), "parts")
+    assert _rows(spark, str(tmp_path / "parts")) == _rows(spark, str(tmp_path / "whole"))
+    if kept:
+        bad = [sorted(map(str, _docs(str(tmp_path / f"{name}_bad")))) for name in ("whole", "parts")]
+        assert bad[0] == bad[1] and len(bad[0]) == len(set(bad[0]))
 
 
 def test_world_cleaning_quarantines_malformed_lines_with_their_text(spark, tmp_path):
@@ -76,14 +115,14 @@ def test_world_cleaning_quarantines_malformed_lines_with_their_text(spark, tmp_p
     # made-up rows: one good, one with an impossible date, one garbled line
     raw.write_text("SNo,ObservationDate,Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n"
                    "1,01/31/2020,Alpha,Mainland China,x,5,1,0\n"
-                   "2,02/30/2020,Alpha,Mainland China,x,6,1,0\n"
+                   '2,02/30/2020,"Alpha, X",Mainland China,x,6,1,0\n'
                    "three,01/31/2020,Beta,Mainland China,x,lots,1,0\n")
     out, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
     jobs.clean_world_reports_job(spark, str(raw), out, bad)
     assert [(r.province_state, r.confirmed) for r in spark.read.parquet(out).collect()] == [("Alpha", 5.0)]
     quarantined = sorted((d["line"], d["reason"]) for d in _docs(bad))
     assert len(quarantined) == 2
-    assert quarantined[0][0].startswith("2,02/30/2020") and "month/day/year" in quarantined[0][1]
+    assert quarantined[0][0] == '2,02/30/2020,"Alpha, X",Mainland China,x,6,1,0' and "month/day/year" in quarantined[0][1]
     assert quarantined[1][0] == "three,01/31/2020,Beta,Mainland China,x,lots,1,0"
 
 
