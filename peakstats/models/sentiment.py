@@ -47,14 +47,16 @@ def fit_sentiment(posts: DataFrame, labels: DataFrame, holdout_modulus: int = 5
                   ) -> tuple[PipelineModel, float]:
     """Train on the labelled posts outside the holdout; return the model and its accuracy
     on the held-out labelled posts."""
-    labelled = post_text(distinct_posts(posts, "tweet_id", "body", "hashtags")) \
-        .join(labels.select("tweet_id", "sentiment"), "tweet_id")
+    # Few posts are labelled: join first, so that only those are deduplicated and kept.
+    few = posts.select("tweet_id", "body", "hashtags").join(labels.select("tweet_id", "sentiment"), "tweet_id")
+    labelled = post_text(few.dropDuplicates(["tweet_id"])).select("tweet_id", "text", "sentiment").persist()
     held = F.pmod(F.col("tweet_id"), F.lit(holdout_modulus)) == 0
     train, test = labelled.filter(~held), labelled.filter(held)
     model = sentiment_pipeline().fit(train)
     scored = model.transform(test)
     accuracy = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                  metricName="accuracy").evaluate(scored)
+    labelled.unpersist()
     log.info("sentiment held-out accuracy %.4f", accuracy)
     return model, accuracy
 
@@ -97,6 +99,7 @@ def daily_sentiment_share(spark: SparkSession, tables_dir: str, model_path: str
     model = _model(spark, tables_dir, model_path)
     posts = with_post_time(distinct_posts(read_table(spark, tables_dir, "tweets"),
                                           "tweet_id", "body", "hashtags", "posted_text"))
-    scored = score_posts(model, posts).join(posts.select("tweet_id", "day"), "tweet_id")
+    scored = model.transform(post_text(posts).select("day", "text", F.lit(LABELS[0]).alias("sentiment"))) \
+        .select("day", F.col("predicted").alias("sentiment"))
     shares = [F.avg((F.col("sentiment") == s).cast("double")).alias(f"{s}_share") for s in LABELS]
     return scored.groupBy("day").agg(F.count(F.lit(1)).alias("posts"), *shares)
