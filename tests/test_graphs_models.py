@@ -38,6 +38,12 @@ def test_components_of_a_long_path_and_isolated_nodes(spark):
     assert got == want
 
 
+def test_components_of_a_path_whose_second_smallest_node_is_at_the_far_end(spark):
+    path = [0, *range(399, 0, -1)]
+    got = connected_components(spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")).collect()
+    assert len(got) == 400 and {r.component for r in got} == {0}
+
+
 def test_author_location_components_match_union_find(spark, data_root):
     folder = os.path.join(data_root, "odd")
     df = pq.read_table(os.path.join(folder, "tweets.parquet"), columns=["user_location", "user_name"]).to_pandas()
