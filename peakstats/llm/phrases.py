@@ -64,20 +64,25 @@ def phrase_fingerprint(text: Column) -> Column:
     return of(text)
 
 
+def shares_in_common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Estimated share (0 to 1) of phrases in common, for fingerprints as rows of bytes; 1 for two
+    without phrases."""
+    filled = (one | other) > 0
+    equal, total = ((one == other) & filled).sum(axis=1), filled.sum(axis=1)
+    # One in 255 different phrases gets the same byte.
+    return np.where(total > 0, np.clip((equal / np.maximum(total, 1) - 1 / 255) / (1 - 1 / 255), 0, 1), 1.0)
+
+
 def likeness(one: Column, other: Column) -> Column:
-    """Estimated share (0 to 1) of phrases that two fingerprints have in common; 1 for two
-    without phrases, null if either is null."""
+    """``shares_in_common`` of two fingerprint columns; null if either is null."""
 
     @F.arrow_udf("double")
     def of(left: pa.Array, right: pa.Array) -> pa.Array:
         known = pc.and_(left.is_valid(), right.is_valid())
         a, b = (np.frombuffer(b"".join(x.filter(known).to_pylist()), np.uint8).reshape(-1, BINS) for x in (left, right))
-        filled = (a | b) > 0
-        equal, total = ((a == b) & filled).sum(axis=1), filled.sum(axis=1)
-        # One in 255 different phrases gets the same byte.
-        share = np.where(total > 0, np.clip((equal / np.maximum(total, 1) - 1 / 255) / (1 - 1 / 255), 0, 1), 1.0)
-        out = np.full(len(left), np.nan)
-        out[known.to_numpy(zero_copy_only=False)] = share
-        return pa.array(out, mask=~known.to_numpy(zero_copy_only=False))
+        known = known.to_numpy(zero_copy_only=False)
+        out = np.zeros(len(left))
+        out[known] = shares_in_common(a, b)
+        return pa.array(out, mask=~known)
 
     return of(one, other)
