@@ -61,7 +61,7 @@ class Vocabulary:
     all ids in order. At most ``most`` units are remembered."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], fold: bool = False,
-                 most: int = 600_000):
+                 most: int = 250_000):
         self.encode, self.fold, self.most = encode, fold, most
         self.largest_id = 2**32 - 1
         self.places: dict[str, int] = {}
@@ -88,7 +88,7 @@ class Vocabulary:
     def slices_to_ids(self, column: pa.Array, end_id: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Slices of a text column: first row, number of ids of each text (null: empty), and all
         ids in order. ``end_id`` is added to every text."""
-        for first, texts in text_slices(column, 12 << 20):
+        for first, texts in text_slices(column, 6 << 20):
             units, bounds = units_of(texts, self.fold)
             coded = units.dictionary_encode()
             places, sizes, flat = self._places(coded.dictionary.to_pylist())

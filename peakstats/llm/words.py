@@ -27,14 +27,14 @@ def text_slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[i
     """Cut a text column into (first row, rows) runs of about ``most_bytes``, so that the
     arrays derived from it stay small. A longer single text comes alone and whole; nulls
     become empty texts."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    sizes = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(column):
         before = sizes[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(sizes, before + most_bytes, side="right")))
-        yield first, column.slice(first, last - first)
+        yield first, pc.fill_null(column.slice(first, last - first).cast(pa.large_string()), "")
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def mix(values: np.ndarray) -> np.ndarray:
