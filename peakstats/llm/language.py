@@ -87,8 +87,13 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", texts
     least a third as many as of the language where it is most frequent. Null texts and
     languages are left out; without any labelled text every prediction is ``und``."""
     rows = labelled.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    hashed = rows.select("lang", "text", F.row_number().over(order).alias("place"))
+    # Where a language has many texts, only those with a small hash are ranked at all. The totals
+    # have one row per language.
+    totals = rows.groupBy("lang").agg(F.count("*").alias("total"))
+    hashed = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
+    few = rows.join(F.broadcast(totals), "lang").where(hashed * F.col("total") < 2 * texts_per_language)
+    order = Window.partitionBy("lang").orderBy(hashed, "text")
+    hashed = few.select("lang", "text", F.row_number().over(order).alias("place"))
     sample = hashed.where(F.col("place") <= texts_per_language).select("lang", "text")
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
