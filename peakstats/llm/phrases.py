@@ -44,11 +44,11 @@ def _signatures(texts: pa.Array) -> np.ndarray:
     words = words_of(joined)
     hashes = mix(words.hashes())
     cell = words.owner() * BINS + (hashes >> np.uint64(57)).astype(np.int64)
-    order = np.lexsort([hashes, cell])
-    cell, hashes = cell[order], hashes[order]
-    first = np.flatnonzero(np.diff(cell, prepend=-1))
-    result = np.zeros(len(texts) * BINS, np.uint8)
-    result[cell[first]] = 1 + mix(hashes[first]) % np.uint64(255)
+    least = np.full(len(texts) * BINS, 2**64 - 1, np.uint64)
+    np.minimum.at(least, cell, hashes)
+    filled = np.zeros(len(least), bool)
+    filled[cell] = True
+    result = np.where(filled, 1 + mix(least) % np.uint64(255), 0).astype(np.uint8)
     return result.reshape(-1, BINS)
 
 
