@@ -25,6 +25,7 @@ from peakstats.llm.storage import staged
 
 LEAF = 256
 _PACKED = "part int, ids binary, vectors binary"
+MOST_TASKS = 20_000  # that search pairs of shards and blocks
 
 
 class VantageTree:
@@ -117,8 +118,9 @@ def _search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     return best_ids, best
 
 
-def _packed(rows: DataFrame, size: int) -> DataFrame:
-    """Rows (id, vector) in parts of about ``size``, each part as one row of raw numbers."""
+def _packed(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Rows (id, vector) in parts of about ``size``, each part as one row of raw numbers, and the
+    number of parts."""
     parts = max(1, -(-rows.count() // size))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +137,7 @@ def _packed(rows: DataFrame, size: int) -> DataFrame:
                                              names=["part", "ids", "vectors"])
 
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-    return dealt.repartitionById(parts, F.col("part")).mapInArrow(pack, _PACKED)
+    return dealt.repartitionById(parts, F.col("part")).mapInArrow(pack, _PACKED), parts
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 0.9, vec_id: str = "vec_id",
@@ -155,15 +157,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float =
     widths = base.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
     width = widths["d"] if widths else 0
     fits = F.size("vector") == width
-    shards = staged(_packed(base.where(fits), shard_rows), "shards")
-    blocks = staged(_packed(usable(queries).where(fits), block_rows), "blocks")
-    numbers = [[r[0] for r in t.select("part").collect()] for t in (shards, blocks)]
+    shards, n_shards = _packed(base.where(fits), shard_rows)
+    blocks, n_blocks = _packed(usable(queries).where(fits), block_rows)
 
-    def pairs(table: DataFrame, others: list[int], own: str, other: str, prefix: str) -> DataFrame:
+    def pairs(table: DataFrame, others: int, own: str, other: str, prefix: str) -> DataFrame:
         return table.select(F.col("part").alias(own), F.col("ids").alias(f"{prefix}_ids"), F.col("vectors").alias(f"{prefix}_vectors"),
-                            F.explode(F.array(*map(F.lit, others)).cast("array<int>")).alias(other))
+                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
-    met = pairs(shards, numbers[1], "shard", "block", "base").join(pairs(blocks, numbers[0], "block", "shard", "query"), ["shard", "block"])
+    met = (pairs(staged(shards, "shards"), n_blocks, "shard", "block", "base")
+           .join(pairs(staged(blocks, "blocks"), n_shards, "block", "shard", "query"), ["shard", "block"]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
@@ -175,6 +177,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float =
                                              names=["query_id", "vec_id", "score"])
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = (met.repartition(max(1, len(numbers[0]) * len(numbers[1])), "shard", "block")
+    best = (met.repartition(min(n_shards * n_blocks, MOST_TASKS), "shard", "block")
             .mapInArrow(search, "query_id long, vec_id long, score double"))
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
