@@ -80,18 +80,18 @@ class LanguageModel:
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", texts_per_language: int = 1000,
           least_share: float = 0.01) -> LanguageModel:
-    """Fit the filters to at most ``texts_per_language`` texts of each language: those whose
-    hash is smallest, so the choice doesn't depend on the order of rows.
+    """Fit the filters to at most ``texts_per_language`` different texts of each language: those
+    whose hash is smallest, so the choice doesn't depend on the order of rows.
 
     An n-gram belongs to a language if at least ``least_share`` of its texts hold it, and at
     least a third as many as of the language where it is most frequent. Null texts and
     languages are left out; without any labelled text every prediction is ``und``."""
     rows = labelled.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).dropna()
-    # Where a language has many texts, only those with a small hash are ranked at all. The totals
-    # have one row per language.
-    totals = rows.groupBy("lang").agg(F.count("*").alias("total"))
+    # Where a language has many texts, only those with a small hash are ranked at all, and copies
+    # once. The totals have one row per language.
+    totals = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("total"))
     hashed = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    few = rows.join(F.broadcast(totals), "lang").where(hashed * F.col("total") < 2 * texts_per_language)
+    few = rows.join(F.broadcast(totals), "lang").where(hashed * F.col("total") < 2 * texts_per_language).select("lang", "text").distinct()
     order = Window.partitionBy("lang").orderBy(hashed, "text")
     hashed = few.select("lang", "text", F.row_number().over(order).alias("place"))
     sample = hashed.where(F.col("place") <= texts_per_language).select("lang", "text")

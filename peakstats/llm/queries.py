@@ -61,7 +61,7 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the language of every document. A quarter of them, chosen by a checksum of the id,
     is held out from training, to measure accuracy on."""
     documents = _documents(spark, tables_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = language.train(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
