@@ -16,7 +16,7 @@ A frequent phrase or window is pre-aggregated before each shuffle, so it never g
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -24,6 +24,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from peakstats.llm.storage import staged
 from peakstats.llm.words import Words, run_hashes, text_slices, words_of
@@ -83,17 +84,20 @@ def _lists(batch: pa.RecordBatch, name: str, first: int, count: int) -> tuple[np
     return np.repeat(np.arange(count), sizes), lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
 
 
-def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 50) -> DataFrame:
+def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 50,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and the remaining ``text`` of every document.
 
     Words are those between ASCII white space. A word goes if a window of ``window`` consecutive
     words of the text covers it, and the same words also stand in a document with a smaller id.
     Windows are judged on the input, not on what is left. The text keeps its white space between
     remaining words; where nothing goes it is unchanged. Null texts have no words and stay null.
-    Rows that share an id count as one document; those with a null id are left as they are."""
+    Rows that share an id count as one document; those with a null id are left as they are.
+    Columns named in ``keep`` come along unchanged, in a struct ``row``."""
     phrase = min(PHRASE, window)
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    known = rows.where(F.col("doc_id").isNotNull())
+    kept_columns = [F.struct(*keep).alias("row")] if keep else []
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *kept_columns)
+    known = rows.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,9 +151,10 @@ def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                     starts = np.append(words.starts[low:high], words.texts[row + 1])
                     kept[row] = b"".join(words.data[starts[a]:starts[b]].tobytes()
                                          for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(texts)), pa.array(counts), pa.array(removed), pa.array(kept, pa.string())],
-                    names=["doc_id", "n_words", "n_removed", "text"])
+                along = [batch.column(c).slice(first, len(texts)) for c in ("doc_id", *(["row"] if keep else []))]
+                yield pa.RecordBatch.from_arrays([along[0], pa.array(counts), pa.array(removed), pa.array(kept, pa.string()), *along[1:]],
+                                                 names=result.names)
 
-    return rows.join(later, "doc_id", "left").mapInArrow(
-        remaining, f"doc_id {id_type}, n_words long, n_removed long, text string")
+    result = StructType([rows.schema["doc_id"], StructField("n_words", LongType()), StructField("n_removed", LongType()),
+                         StructField("text", StringType()), *rows.schema.fields[2:]])
+    return rows.join(later, "doc_id", "left").mapInArrow(remaining, result)
