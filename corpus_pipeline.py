@@ -23,22 +23,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Drop documents without letters and those in none of the languages that the documents are
     labelled with."""
     model = language.train(docs)
-    found = docs.withColumn("_found", language.identify(F.col("text"), model))
-    return found.where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("document"), language.identify(F.col("text"), model).alias("found"))
+    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_SCORE)).select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows that repeat an id and its text are one document. An id with several texts stays, with
+    all of them, if one of them has no near copy under a smaller id. Documents without an id stay."""
     groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    ids = staged(groups.groupBy("doc_id").agg(F.max("component_id").alias("component_id"), F.count("*").alias("n_rows")), "groups")
+    single = docs.join(ids.where("component_id < doc_id or n_rows > 1").select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(ids.where("component_id = doc_id and n_rows > 1").select("doc_id"), "doc_id", "left_semi")
+    return single.select(*docs.columns).unionByName(repeated.dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop passages of 50 words and more that a document with a smaller id has. A document of
-    which nothing is left goes too."""
-    rest = passages.without_repeats(docs).where("n_removed < n_words or n_removed = 0").select("doc_id", F.col("text").alias("_text"))
-    changed = docs.drop("text").join(rest, "doc_id").withColumn("text", F.col("_text"))
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    which nothing is left goes too; those without an id stay as they are."""
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    rest = passages.without_repeats(docs, keep=[c for c in docs.columns if c not in new])
+    return rest.where("n_removed < n_words or n_removed = 0").select(*[new.get(c, F.col("row").getField(c).alias(c)) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
