@@ -64,6 +64,32 @@ FROM daily a
 """
 
 
+def county_peak_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each county, the seven days with the most new cases per 100,000 inhabitants, ranked within
+    its state (``day`` is the last of the seven; ties: the earliest). Days without a report add
+    nothing; counties without a known population are left out."""
+    week = Window.partitionBy(*COUNTY).orderBy(F.unix_date("report_date")).rangeBetween(-6, 0)
+    weeks = county_daily_new_cases(spark, tables_dir).filter(F.col("fips").isNotNull()).select(
+        *COUNTY, F.col("report_date").alias("day"), F.sum("new_cases").over(week).alias("week_cases"))
+    top = top_per_group(weeks, COUNTY, [F.col("week_cases").desc(), F.col("day").asc()])
+    people = read_table(spark, tables_dir, "county_populations").filter(F.col("population") > 0).select("fips", "population")
+    rated = top.join(people, "fips").withColumn("incidence", F.col("week_cases") * 100_000 / F.col("population"))
+    rank = F.rank().over(Window.partitionBy("state").orderBy(F.col("incidence").desc())).cast("long")
+    return rated.select(*COUNTY, "day", "week_cases", "population", "incidence", rank.alias("state_rank"))
+
+
+COUNTY_PEAK_INCIDENCE_SQL = f"""
+WITH {_NEW_CASES_CTE},
+w AS (SELECT a.state, a.county, a.fips, a.report_date AS day, sum(b.new_cases)::BIGINT AS week_cases
+      FROM daily a JOIN daily b ON b.state IS NOT DISTINCT FROM a.state AND b.county IS NOT DISTINCT FROM a.county
+           AND b.fips = a.fips AND b.report_date BETWEEN a.report_date - 6 AND a.report_date GROUP BY ALL),
+t AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY state, county, fips ORDER BY week_cases DESC, day) = 1),
+i AS (SELECT t.*, p.population, t.week_cases * 100000 / p.population AS incidence
+      FROM t JOIN county_populations p ON p.fips = t.fips WHERE p.population > 0)
+SELECT *, rank() OVER (PARTITION BY state ORDER BY incidence DESC) AS state_rank FROM i
+"""
+
+
 def clean_county_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated county reports with daily new cases and deaths: each minus the value of
     the county's nearest earlier report with a non-null value (the value itself when there

@@ -64,6 +64,33 @@ SELECT batch_start, day, region_name, province_name, total_cases FROM (
 WHERE rn = 1
 """
 
+
+def revised_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days and regions whose leading province, as known at the end of the day (UTC), was later
+    overturned or corrected by late reports, or that had none by then. Both leaders come from one
+    partially aggregated pass: a day's region costs one row per task."""
+    day = utc_day("reported_at")
+    leader = F.struct((-F.col("total_cases")).alias("neg_total"), "province_name")
+    both = (_reports(spark, tables_dir).filter(F.col("total_cases").isNotNull())
+            .groupBy(day.alias("day"), "region_name")
+            .agg(F.min(leader).alias("final"), F.min(F.when(utc_day("received_at") <= day, leader)).alias("published")))
+    return both.filter(~F.col("final").eqNullSafe(F.col("published"))).select(
+        "day", "region_name", F.col("published.province_name").alias("published_province"), (-F.col("published.neg_total")).alias("published_cases"),
+        F.col("final.province_name").alias("final_province"), (-F.col("final.neg_total")).alias("final_cases"))
+
+
+REVISED_LEADERS_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', reported_at) AS DATE) AS day, CAST(timezone('UTC', received_at) AS DATE) AS arrived,
+                  region_name, province_name, total_cases FROM province_reports WHERE total_cases IS NOT NULL),
+f AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY day, region_name ORDER BY total_cases DESC, province_name) = 1),
+p AS (SELECT * FROM r WHERE arrived <= day
+      QUALIFY row_number() OVER (PARTITION BY day, region_name ORDER BY total_cases DESC, province_name) = 1)
+SELECT f.day, f.region_name, p.province_name AS published_province, p.total_cases AS published_cases,
+       f.province_name AS final_province, f.total_cases AS final_cases
+FROM f LEFT JOIN p ON p.day = f.day AND p.region_name IS NOT DISTINCT FROM f.region_name
+WHERE p.day IS NULL OR p.province_name IS DISTINCT FROM f.province_name OR p.total_cases <> f.total_cases
+"""
+
 # ---------------------------------------------------------------- merged latest reports
 
 PROVINCE_COLUMNS = ["province_code", "day", "report_id", "reported_at", "country", "region_code",

@@ -343,14 +343,15 @@ SELECT user_name, user_location, user_description, user_created, user_followers,
 # ---------------------------------------------------------------- sketches and sampling
 
 def approx_distinct_authors_per_location_day(spark: SparkSession, tables_dir: str,
-                                             rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per normalized location and day (HyperLogLog++ with
-    relative standard deviation ``rsd``; sketches merge across partitions)."""
+                                             lg_k: int = 13) -> DataFrame:
+    """Estimated distinct authors per normalized location and day. The sketches merge across
+    partitions; those of few authors hold just these, larger ones at most 2^``lg_k`` slots
+    (a relative standard error of about 1 percent)."""
     rows = (with_post_time(_posts(spark, tables_dir))
             .select(normalized_location("user_location").alias("location"), "day", "user_name")
             .filter(F.col("location").isNotNull()))
     return rows.groupBy("location", "day").agg(
-        F.greatest(F.approx_count_distinct("user_name", rsd), F.lit(1)).alias("authors"))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k)), F.lit(1)).alias("authors"))
 
 
 def approx_distinct_locations_per_day(spark: SparkSession, tables_dir: str,

@@ -263,21 +263,24 @@ FROM pm GROUP BY country_region, year_month
 """
 
 
+def monthly_confirmed_of(reports: DataFrame) -> DataFrame:
+    """Per country and calendar month with a confirmed figure: ``value``, the sum over its places of
+    each place's latest one in the month, and ``increase``, that sum minus the previous calendar
+    month's (0 when there is none)."""
+    places = _place_month_values(reports.filter(F.col("confirmed").isNotNull()), ["confirmed"])
+    country = places.groupBy("country_region", "year_month").agg(F.sum("confirmed").alias("value"))
+    month = F.to_date("year_month", "yyyy-MM")
+    w = Window.partitionBy("country_region").orderBy("year_month")
+    prev = F.when(F.add_months(F.lag(month).over(w), 1) == month, F.lag("value").over(w)).otherwise(F.lit(0.0))
+    return country.withColumn("increase", F.col("value") - prev)
+
+
 def country_top_monthly_confirmed_increase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar month after the first, the country whose confirmed cases grew most:
     the sum over its places of each place's latest value in the month, minus the same sum
     for the previous calendar month (0 when there is none). Ties: smallest country name."""
-    reports = _reports(spark, tables_dir).filter(F.col("confirmed").isNotNull())
-    places = _place_month_values(reports, ["confirmed"])
-    country = places.groupBy("country_region", "year_month").agg(F.sum("confirmed").alias("value"))
-    month_index = (F.year(F.to_date("year_month", "yyyy-MM")) * 12
-                   + F.month(F.to_date("year_month", "yyyy-MM")))
-    country = country.withColumn("_m", month_index)
-    w = Window.partitionBy("country_region").orderBy("_m")
-    prev = F.when(F.lag("_m").over(w) == F.col("_m") - 1, F.lag("value").over(w)).otherwise(F.lit(0.0))
-    first_month = country.select(F.min("_m")).scalar()
-    increases = (country.withColumn("increase", F.col("value") - prev)
-                 .filter(F.col("_m") > first_month))
+    country = monthly_confirmed_of(_reports(spark, tables_dir))
+    increases = country.filter(F.col("year_month") > country.select(F.min("year_month")).scalar())
     top = top_per_group(increases, ["year_month"], [F.col("increase").desc(), F.col("country_region").asc()])
     return top.select("year_month", "country_region", "increase")
 

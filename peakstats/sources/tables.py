@@ -1,4 +1,4 @@
-"""Declared schemas of the seven report tables and a parquet reader that applies them.
+"""Declared schemas of the input tables and a parquet reader that applies them.
 
 Schemas are never inferred: a declared schema keeps column types stable across files and
 lets the parquet scan prune columns and push filters down.
@@ -39,6 +39,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "county_reports": _schema(
         ("report_date", T.DateType()), ("county", _S), ("state", _S), ("fips", _L),
         ("cases", _L), ("deaths", _D)),
+    # Inhabitants per county.
+    "county_populations": _schema(("fips", _L), ("county", _S), ("state", _S), ("population", _L)),
     # Daily cumulative figures per state; hospitalized_cumulative is raw text.
     "state_reports": _schema(
         ("day_code", T.IntegerType()), ("state", _S), ("positive", _L), ("negative", _L),

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["province_reports", "region_reports", "world_reports", "county_reports",
-          "state_reports", "tweets", "tweet_labels"]
+          "county_populations", "state_reports", "tweets", "tweet_labels"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
