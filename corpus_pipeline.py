@@ -33,10 +33,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     Rows that repeat an id and its text are one document. An id with several texts stays, with
     all of them, if one of them has no near copy under a smaller id. Documents without an id stay."""
     groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    ids = staged(groups.groupBy("doc_id").agg(F.max("component_id").alias("component_id"), F.count("*").alias("n_rows")), "groups")
-    single = docs.join(ids.where("component_id < doc_id or n_rows > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(ids.where("component_id = doc_id and n_rows > 1").select("doc_id"), "doc_id", "left_semi")
-    return single.select(*docs.columns).unionByName(repeated.dropDuplicates(["doc_id", "text"]).select(*docs.columns))
+    ids = groups.groupBy("doc_id").agg(F.max("component_id").alias("component_id"), F.count("*").alias("n_rows"))
+    # Only ids that go or stand in several rows: a small table, which the join needn't shuffle texts for.
+    marked = staged(ids.where("component_id < doc_id or n_rows > 1"), "marked")
+    single = docs.join(marked.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = marked.where("component_id = doc_id").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
