@@ -5,8 +5,9 @@ component that brings it to the length of the longest (queries get 0 there). On
 shard of vectors builds a vantage-point tree: a node splits its vectors at the median distance from
 one of them. A query first goes down to the leaf where it belongs, which gives it a distance to
 beat; then it enters only the nodes that the triangle inequality can't rule out. ``factor`` relaxes
-that: at 1 the search is exact, below 1 it takes the distance to beat for that much shorter, and
-visits fewer nodes.
+that: at 1 the search is exact, below 1 it takes the distance to beat for shorter, and visits fewer
+nodes. Only the distance between the given vectors shrinks, not the share of the added component:
+one very long vector would make that so large that any cut in it hides near vectors.
 
 Queries are cut into blocks and meet each shard once, as two packed rows under one key: neither
 side is sent whole to a task.
@@ -53,7 +54,7 @@ class VantageTree:
         self.nodes[node] = (low, high, vantage, inner, outer, self._split(low, low + half, leaf), self._split(low + half, high, leaf))
         return node
 
-    def search(self, queries: np.ndarray, offer, limit, factor: float) -> None:
+    def search(self, queries: np.ndarray, offer, limit) -> None:
         """Call ``offer(queries' places, rows)`` for leaves that may hold something nearer than
         ``limit()``, an array of each query's distance to beat."""
         everyone, visited = np.arange(len(queries)), {}
@@ -78,7 +79,7 @@ class VantageTree:
                 return
             distance = _distances(queries[who], self.points[[vantage]])[:, 0]
             for child, least in ((near, distance - inner), (far, outer - distance)):
-                own = who[least <= factor * limit()[who] + 1e-9]
+                own = who[least <= limit()[who]]
                 if len(own):
                     across(child, own)
 
@@ -99,6 +100,8 @@ def _search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     sought = np.column_stack([queries, np.zeros(len(queries))])
     lengths = (queries * queries).sum(1)
     best_ids, best = np.full((len(queries), k), np.iinfo(np.int64).max), np.full((len(queries), k), -np.inf)
+    best_squares = np.zeros((len(queries), k))
+    rounding = 1e-7 * np.sqrt(lengths + longest)  # of distances, which grows with the lengths
 
     def offer(who: np.ndarray, rows: np.ndarray) -> None:
         for low in range(0, len(who), 1024):
@@ -108,13 +111,16 @@ def _search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
             scores[ids[rows] == query_ids[own, None]] = -np.inf
             all_scores = np.concatenate([best[own], scores], axis=1)
             all_ids = np.concatenate([best_ids[own], np.broadcast_to(ids[rows], scores.shape)], axis=1)
+            all_squares = np.concatenate([best_squares[own], np.broadcast_to(squares[rows], scores.shape)], axis=1)
             first = np.lexsort([all_ids, -all_scores], axis=1)[:, :k]
+            best_squares[own] = np.take_along_axis(all_squares, first, 1)
             best[own], best_ids[own] = np.take_along_axis(all_scores, first, 1), np.take_along_axis(all_ids, first, 1)
 
     def limit() -> np.ndarray:
-        return np.sqrt(np.maximum(lengths + longest - 2 * best[:, -1], 0))
+        given = np.maximum(lengths + best_squares[:, -1] - 2 * best[:, -1], 0)
+        return np.sqrt(longest - best_squares[:, -1] + factor ** 2 * given) + rounding
 
-    VantageTree(points).search(sought, offer, limit, factor)
+    VantageTree(points).search(sought, offer, limit)
     return best_ids, best
 
 
@@ -140,7 +146,7 @@ def _packed(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     return dealt.repartitionById(parts, F.col("part")).mapInArrow(pack, _PACKED), parts
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 0.9, vec_id: str = "vec_id",
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, vec_id: str = "vec_id",
             vector: str = "embedding", shard_rows: int = 8192, block_rows: int = 8192) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product with each row of ``queries`` (a
     table of the same columns), other than the one with the query's id: ``query_id``, ``rank`` from

@@ -213,3 +213,16 @@ def test_nearest_vectors_equal_brute_force(spark, factor):
         hits += len(set(got[query]) & set(np.lexsort([np.arange(900), -own])[:5].tolist()))
     assert len(got) == 45 and hits >= (1 if factor == 1 else 0.9) * 45 * 5
     assert neighbours.nearest(table.limit(0), table.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("options", [{}, {"factor": 0.9}])
+def test_one_very_long_vector_hides_no_neighbours(spark, options):
+    vectors = np.random.default_rng(8).normal(size=(4000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[3] *= 15
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=10, **options).collect()}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    want = {(20 * q, i) for q, own in enumerate(np.argsort(-scores, axis=1)[:, :10].tolist()) for i in own}
+    assert len(found & want) >= (0.9 if options else 1) * len(want)
