@@ -24,6 +24,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is not markup, and those that browsers don't show.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset("head script style template noscript title iframe noembed noframes datalist object audio video canvas svg select".split())
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())  # all else ends an open head
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCK = SPACED | frozenset("address article aside body center details dialog dd div dt fieldset figcaption footer form "
                            "header hgroup html legend li main menu nav section summary caption tr".split())
@@ -92,7 +93,13 @@ class _Page:
         self.flows = [self.page]
         self.preformatted = 0
 
+    def leave_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.close(len(self.open) - 1)
+
     def text(self, text: str) -> None:
+        if text.strip(" \t\n\r\f"):
+            self.leave_head()
         if self.open[-1].unseen or not text:
             return
         if "&" in text:
@@ -106,6 +113,8 @@ class _Page:
         self.flows[-1].line.append(text)
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in CLOSES:
             closed, holders = CLOSES[tag]
             for i in range(len(self.open) - 1, 0, -1):

@@ -196,6 +196,13 @@ def test_page_layout():
     assert [pages.visible_text(x) for x in ("", "</p></td>", "<b", "<div>" * 3000 + "x")] == ["", "", "<b", "x"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>T</title><p>Text", "Text"), ("<head>\n<meta charset=utf-8><title>T</title>\nText <b>x</b></head> end", "Text x end"),
+    ("<html><head><noscript><img src=a>no</noscript><style>p {}</style><script>1</script><br>Text", "Text"), ("<head><title>T</title></head>Text", "Text")])
+def test_a_head_without_end_tag_hides_no_text(page, text):
+    assert pages.visible_text(page).strip() == text
+
+
 @pytest.mark.parametrize("factor", [1.0, 0.9])
 def test_nearest_vectors_equal_brute_force(spark, factor):
     rng = np.random.default_rng(7)
