@@ -17,7 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*)))?")
+_MAY_HIDE = re.compile("hidden|style", re.I)  # spares most tags the parsing of their attributes
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -74,6 +76,15 @@ class _Element:
     number: int = 0  # of an ordered list: the last item's
 
 
+def _hidden(attributes: str) -> bool:
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # of repeated attributes the first counts
+    return "hidden" in values or bool(_HIDING_STYLE.search(unescape(values.get("style", ""))))
+
+
 def _aligned(rows: list[list[list[str]]]) -> list[str]:
     widths: dict[int, int] = {}
     for row in rows:
@@ -131,7 +142,7 @@ class _Page:
             if tag == "hr":
                 self.flows[-1].end_line(1)
             return
-        element = _Element(tag, top.unseen or tag in UNSEEN or bool(attributes and _HIDDEN.search(attributes)))
+        element = _Element(tag, top.unseen or tag in UNSEEN or _hidden(attributes))
         if not element.unseen:
             if tag in BLOCK:
                 self.flows[-1].end_line(tag in SPACED and self.depth(tag) == 0)

@@ -203,6 +203,13 @@ def test_a_head_without_end_tag_hides_no_text(page, text):
     assert pages.visible_text(page).strip() == text
 
 
+@pytest.mark.parametrize("attributes, hidden", [
+    ('title="a hidden gem"', False), ('class="grid hidden md:block"', False), ("alt='x' data-style='display:none'", False), ("title='style=\"display:none\"'", False),
+    ("hidden", True), ('class="a"HIDDEN=""', True), ("id=x hidden/", True), ('style="color: red; Display : none"', True), ("style=visibility:hidden", True)])
+def test_only_the_hidden_attribute_and_style_hide(attributes, hidden):
+    assert pages.visible_text(f"<div {attributes}>a <b>b</b></div>") == ("" if hidden else "a b")
+
+
 @pytest.mark.parametrize("factor", [1.0, 0.9])
 def test_nearest_vectors_equal_brute_force(spark, factor):
     rng = np.random.default_rng(7)
