@@ -30,6 +30,7 @@ from peakstats.llm.storage import staged
 from peakstats.llm.words import Words, run_hashes, text_slices, words_of
 
 PHRASE = 8  # words of the phrase that a window names
+PART = 1 << 20  # words that share an automaton: there are only 1,110,016 letters
 
 
 def _whole(words: Words, length: int) -> np.ndarray:
@@ -57,15 +58,19 @@ def _letters(values: np.ndarray) -> str:
 def _around_repeats(hashes: np.ndarray, phrases: np.ndarray, repeated: np.ndarray, window: int, phrase: int) -> np.ndarray:
     """Which places of a slice begin a window that holds a repeated phrase."""
     begins = np.zeros(len(hashes) + 1, np.int32)
-    _, first = np.unique(phrases, return_index=True)
-    first = first[np.isin(phrases[first], repeated)]
-    text = _letters(np.unique(hashes, return_inverse=True)[1])
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for at in first.tolist():
-        automaton.add_word(text[at:at + phrase])
-    if len(first):
+    for low in range(0, len(phrases), PART):
+        own = phrases[low:low + PART]
+        _, first = np.unique(own, return_index=True)
+        first = first[np.isin(own[first], repeated)]
+        if not len(first):
+            continue
+        # Parts overlap by less than a phrase, so each phrase lies whole in exactly one.
+        text = _letters(np.unique(hashes[low:low + len(own) + phrase - 1], return_inverse=True)[1])
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for at in first.tolist():
+            automaton.add_word(text[at:at + phrase])
         automaton.make_automaton()
-        ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
+        ends = low + np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
         np.add.at(begins, np.maximum(ends + 1 - window, 0), 1)
         np.add.at(begins, ends - phrase + 2, -1)
     return np.cumsum(begins[:-1]) > 0

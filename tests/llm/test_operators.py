@@ -155,6 +155,13 @@ def test_repeated_passages_equal_brute_force(spark, window):
     assert got == want
 
 
+def test_repeats_in_a_text_with_over_a_million_different_words():
+    hashes = np.arange(1_200_000, dtype=np.uint64)  # one for each word
+    places = np.array([5, 500_000, passages.PART - 3, 1_199_992])
+    found = passages._around_repeats(hashes, hashes[:-7], hashes[places], 50, 8)
+    assert np.flatnonzero(found).tolist() == [i for p in places.tolist() for i in range(max(0, p - 42), p + 1)]
+
+
 def test_phrase_fingerprints_tell_edited_from_other_texts(spark):
     rng = random.Random(6)
     texts = [" ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(2, 9))) for _ in range(300)) for _ in range(20)]
