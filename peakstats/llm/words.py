@@ -20,7 +20,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[_SPACE] = 0
 _STEP, _WORD_STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-_powers = np.ones(1, np.uint64)
+_powers = np.full(1, _STEP, np.uint64)
 
 
 def text_slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:

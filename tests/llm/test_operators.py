@@ -4,9 +4,11 @@ made up for the tests; they include empty, null, repeated and odd ones."""
 import os
 import random
 import re
+import runpy
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from peakstats.llm import bpe, chat, language, neighbours, packing, pages, passages, phrases, simhash, token_files, tokens
+from peakstats.llm import words as word_hashes
 from peakstats.llm.storage import staged
 from peakstats.session import new_work_path
 
@@ -155,6 +158,12 @@ def test_repeated_passages_equal_brute_force(spark, window):
     assert got == want
 
 
+def test_short_words_hash_alike_before_and_after_longer_ones():
+    words_of = runpy.run_path(word_hashes.__file__)["words_of"]  # as in a new process
+    before, _, after = (words_of(pa.array([t])).hashes().tolist() for t in ("1 b", "longer", "1 b"))
+    assert before == after
+
+
 def test_repeats_in_a_text_with_over_a_million_different_words():
     hashes = np.arange(1_200_000, dtype=np.uint64)  # one for each word
     places = np.array([5, 500_000, passages.PART - 3, 1_199_992])
