@@ -61,7 +61,7 @@ def _exact(gap: int, left: np.ndarray) -> list[int]:
         if a != gap - a or left[a] > 1:
             return [a, gap - a]
     sums = np.convolve(some.astype(np.float32), some.astype(np.float32))[:gap + 1] > 0.5
-    for a in np.flatnonzero(some & sums[gap:0:-1])[::-1][:8].tolist():
+    for a in np.flatnonzero(some & sums[gap:0:-1])[::-1].tolist():
         rest = gap - a
         for b in np.flatnonzero(some[1:rest] & some[rest - 1:0:-1])[::-1][:4].tolist():
             found = [a, b + 1, rest - b - 1]

@@ -102,6 +102,12 @@ def test_plans_use_each_run_once_and_few_sequences():
     assert least <= sum(t for _, t in plan) <= 1.005 * least
 
 
+def test_an_exact_triple_is_found_behind_many_that_need_a_run_twice():
+    single = [4, 7, 13, 25, 40, 64, 94, 136, 199, 244]  # no two of them sum up to twice another
+    lengths = [5000, 1500, 1000, 500, *single, *(3000 - 2 * n for n in single)]
+    assert packing.plan_sequences(dict.fromkeys(lengths, 1), 8000)[0] == ([5000, 1500, 1000, 500], 1)
+
+
 def test_key_index_finds_its_keys_and_no_others():
     keys = np.unique(np.random.default_rng(3).integers(-2**62, 2**62, 5000))
     index = token_files.KeyIndex.build(keys)
