@@ -4,8 +4,8 @@ A shard is a range of documents in ascending order of their key, in two files:
 
 * ``<shard>.ids``: the ids of its documents one after the other, little-endian unsigned integers
   of 2 bytes if the vocabulary allows it, else 4, and nothing else;
-* ``<shard>.index``: a numpy archive with the keys and where each document starts, and a minimal
-  perfect hash from key to document. The hash keeps bit arrays of which each key owns one bit; the
+* ``<shard>.index``: a numpy archive with the keys and where each document starts (those without a
+  key come first), and a minimal perfect hash from key to document. The hash keeps bit arrays of which each key owns one bit; the
   count of bits before it is the key's slot. A stored fingerprint per slot tells keys that the
   shard doesn't have.
 
@@ -88,10 +88,10 @@ class KeyIndex:
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: str = "doc_id",
                       text: str = "text", documents_per_shard: int = 4096) -> None:
     """Encode every whole text, add ``end_id``, and write the files to ``folder``, a new folder on
-    a file system that all executors reach. Keys are integers; rows with a null key can't be
-    found again and are left out, null texts count as empty, and rows with the same key follow
-    each other. ``tokenizer`` is the content of a tokenizer file."""
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
+    a file system that all executors reach. Keys are integers; rows with a null key come first, in
+    order of a hash of their text, and can't be looked up. Null texts count as empty, and rows with
+    the same key follow each other. ``tokenizer`` is the content of a tokenizer file."""
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     shards = max(1, -(-rows.count() // documents_per_shard))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         own, keys, counts = f"{base}/.{uuid.uuid4().hex}", [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         with files.open_output_stream(f"{own}.ids") as out:
             for batch in batches:
-                keys.append(batch.column("doc_id").to_numpy())
+                keys.append(batch.column("doc_id").drop_null().to_numpy())
                 for _, sizes, ids in known.slices_to_ids(batch.column("text"), end_id):
                     counts.append(sizes)
                     out.write(ids.astype(f"<u{width}").tobytes())
@@ -113,10 +113,11 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
             out.write(packed.getvalue())
         for kind in ("ids", "index"):
             files.move(f"{own}.{kind}", f"{base}/{shard:08d}.{kind}")
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "documents": len(key), "ids": int(starts[-1]), "width": width}],
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "documents": len(starts) - 1, "ids": int(starts[-1]), "width": width}],
                                          schema=pa.schema([("shard", pa.int64()), ("documents", pa.int64()), ("ids", pa.int64()), ("width", pa.int32())]))
 
-    ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+    order = ["doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))]  # many null keys share out over shards
+    ordered = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
@@ -131,11 +132,12 @@ def open_shard(folder: str, shard: int, width: int) -> tuple[np.ndarray, np.ndar
 
 def read_document(folder: str, shard: int, width: int, key: int) -> np.ndarray | None:
     """The ids of one document by its key, without reading others; None if the shard lacks it."""
-    _, starts, index, content, kind = open_shard(folder, shard, width)
+    keys, starts, index, content, kind = open_shard(folder, shard, width)
     with content:
         row = int(index.find(np.array([key]))[0])
         if row < 0:
             return None
+        row += len(starts) - 1 - len(keys)
         return np.frombuffer(content.read_at(int(starts[row + 1] - starts[row]) * kind.itemsize, int(starts[row]) * kind.itemsize), kind)
 
 
@@ -154,16 +156,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 raise ValueError(f"the index of shard {shard['shard']} doesn't fit its keys")
             # Rows with the same key follow the first one, which the index names.
             rows = rows + np.arange(len(keys)) - np.searchsorted(keys, keys)
+            without = len(starts) - 1 - len(keys)
+            rows = np.concatenate([np.arange(without), without + rows])
+            ids_of = pa.concat_arrays([pa.nulls(without, pa.int64()), pa.array(keys)])
             with content:
                 low = 0
-                while low < len(keys):
+                while low < len(rows):
                     high = max(low + 1, int(np.searchsorted(starts, starts[low] + (2 << 20), side="right")) - 1)
                     own = rows[low:high]
                     size = int(starts[own[-1] + 1] - starts[own[0]]) * kind.itemsize
                     ids = np.frombuffer(content.read_at(size, int(starts[own[0]]) * kind.itemsize), kind).astype("<u4")
                     bounds = np.append(starts[own], starts[own[-1] + 1])
                     texts = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer((4 * (bounds - bounds[0])).astype(np.int32)), pa.py_buffer(ids)])
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[low:high]), pa.array(shard["before"] + bounds[:-1]), pa.array(np.diff(bounds)), texts],
+                    yield pa.RecordBatch.from_arrays([ids_of[low:high], pa.array(shard["before"] + bounds[:-1]), pa.array(np.diff(bounds)), texts],
                                                      names=["doc_id", "start", "n_tokens", "ids"])
                     low = high
 

@@ -82,6 +82,23 @@ def test_token_files_and_packing_hold_every_id(spark):
         assert runs[0][0] == 0 and sum(runs[-1]) <= 64 and all(sum(a) == b[0] for a, b in pairwise(runs))
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("per_shard", [3, 100])
+def test_token_files_hold_documents_without_a_key(spark, per_shard):
+    content = tokens.read_tokenizer(f"{TOKENIZERS}/word_bpe_49k.json")
+    rows = [(None, "a b c"), (7, "x"), (None, None), (3, "one two"), (None, "d"), (7, "x"), (5, "")]
+    folder = new_work_path(spark, "test-files")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), folder, content, 2, documents_per_shard=per_shard)
+    got, start = token_files.read_token_files(spark, folder).orderBy("start").collect(), 0
+    assert [r.doc_id for r in got] == [None, None, None, 3, 5, 7, 7]
+    for row in got:
+        assert row.start == start
+        start += row.n_tokens
+    shards = spark.read.parquet(f"{folder}/manifest").collect()
+    found = [ids.tobytes() for s in shards if (ids := token_files.read_document(folder, s.shard, s.width, 3)) is not None]
+    assert found == [np.frombuffer(got[3].ids, "<u4").astype("<u2").tobytes()]
+
+
 def test_plans_use_each_run_once_and_few_sequences():
     rng = random.Random(1)
     counts = {n: rng.randrange(1, 50) for n in range(1, 101)}
