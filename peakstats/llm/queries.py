@@ -1,6 +1,6 @@
 """The corpus operators over whole tables, as functions of ``(spark, tables_dir)``.
 
-``tables_dir`` holds ``documents.parquet``, ``pages.parquet`` and ``embeddings.parquet``. Vocabulary
+``tables_dir`` holds ``documents.parquet``, ``pages.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``. Vocabulary
 files are read from ``tokenizers``, by default the folder that the environment variable
 ``TOKENIZER_DIR`` names. Where an operator makes long values (ids, texts), the query returns
 digests of them, so that two runs or two systems can be compared.
@@ -13,11 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakstats.llm import bpe, language, neighbours, packing, pages, passages, simhash, token_files, tokens
+from peakstats.llm import alignment, bpe, language, lexical, neighbours, packing, pages, passages, simhash, token_files, tokens, web_archive
 from peakstats.llm.storage import staged
 from peakstats.session import new_work_path
 
 BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CAPACITY, PACKING_END, FILE_END = 2048, 0, 2
 
 
@@ -90,3 +91,28 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Align the ids that two tokenizers give every document."""
+    folder = _tokenizers(tokenizers)
+    with open(f"{folder}/{PIECE_TOKENIZER}", "rb") as file:
+        pieces = file.read()
+    found = alignment.align(_documents(spark, tables_dir), tokens.read_tokenizer(f"{folder}/{BYTE_LEVEL_TOKENIZER}"), pieces)
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every web page as a WARC record, and describe the records that the archive holds."""
+    folder = new_work_path(spark, "web-archive")
+    web_archive.write_archive(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
+    return web_archive.read_archive(spark, folder).select(
+        "page_id", F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"), "record_type", "refers_to")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their words."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = lexical.search(lexical.index(_documents(spark, tables_dir)), items, k=10, query_id="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
