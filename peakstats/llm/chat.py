@@ -81,8 +81,8 @@ def render(messages: DataFrame, learn_from: str = "assistant") -> DataFrame:
 def parse(formatted: Column) -> Column:
     """Array of ``role`` and ``text`` from a formatted conversation."""
     turns = F.filter(F.split(formatted, END), lambda t: t != "")
-    # The first colon without a backslash ends the role.
-    header = r"(?s)^### ((?:[^:\\]|\\.)*): (.*)$"
+    # The first colon without a backslash ends the role. Nothing is tried twice, so a role may be of any length.
+    header = r"(?s)^### ((?:[^:\\]++|\\.)*+): (.*)$"
     return F.transform(turns, lambda t: F.struct(unescape(F.regexp_extract(t, header, 1)).alias("role"),
                                                  unescape(F.regexp_extract(t, header, 2)).alias("text")))
 

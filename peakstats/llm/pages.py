@@ -9,6 +9,8 @@ columns. All visible text is kept, navigation and footers included.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -16,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_OPENING = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/<>]*+))")
+_ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
+_TAG_ENDS = re.compile("[>\"']")
 _ATTRIBUTE = re.compile(r"([^\s/=>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*)))?")
 _MAY_HIDE = re.compile("hidden|style", re.I)  # spares most tags the parsing of their attributes
 _HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
@@ -38,6 +42,9 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           t: (_CELLS | _PARTS | {"tr"}, {"table"}) for t in _PARTS} | {
           t: ({"p"}, {"td", "th", "li", "button", "table"}) for t in BLOCK - {"li", "dt", "dd", "tr", "body", "html", "caption"}}
 
+# Elements nested deeper than this stand beside each other instead, as in browsers.
+DEEPEST = 512
+
 
 @dataclass
 class _Flow:
@@ -102,6 +109,7 @@ class _Page:
         self.page = _Flow()
         self.open = [_Element("", False, self.page)]
         self.flows = [self.page]
+        self.held = Counter()  # open elements by tag
         self.preformatted = 0
 
     def leave_head(self) -> None:
@@ -128,7 +136,7 @@ class _Page:
             self.leave_head()
         if tag in CLOSES:
             closed, holders = CLOSES[tag]
-            for i in range(len(self.open) - 1, 0, -1):
+            for i in range(len(self.open) - 1, 0, -1) if any(self.held[t] for t in closed) else ():
                 if self.open[i].tag in holders:
                     break
                 if self.open[i].tag in closed:
@@ -143,6 +151,8 @@ class _Page:
                 self.flows[-1].end_line(1)
             return
         element = _Element(tag, top.unseen or tag in UNSEEN or _hidden(attributes))
+        if len(self.open) > DEEPEST:
+            self.close(DEEPEST)
         if not element.unseen:
             if tag in BLOCK:
                 self.flows[-1].end_line(tag in SPACED and self.depth(tag) == 0)
@@ -154,6 +164,7 @@ class _Page:
                 element.flow = _Flow()
                 self.flows.append(element.flow)
             self.preformatted += tag == "pre"
+        self.held[tag] += 1
         self.open.append(element)
 
     def depth(self, tag: str) -> int:
@@ -164,6 +175,8 @@ class _Page:
         return next((e for e in reversed(self.open) if e.tag in tags and not e.unseen), None)
 
     def end(self, tag: str) -> None:
+        if not self.held[tag] and tag != "p":
+            return None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 return self.close(i)
@@ -177,6 +190,7 @@ class _Page:
         """End the open elements from place ``at`` on."""
         while len(self.open) > at:
             element = self.open.pop()
+            self.held[element.tag] -= 1
             if element.unseen:
                 continue
             if element.tag == "pre" and self.flows[-1].line:
@@ -205,24 +219,71 @@ class _Page:
             self.preformatted -= element.tag == "pre"
 
 
+class _Tags:
+    """Where the tags of a page end: at the next ``>`` that isn't inside quotes. Pages with a tag that
+    never ends are looked through once for all their tags."""
+
+    def __init__(self, html: str):
+        self.html, self.last = html, html.rfind(">")
+        self.places: list[int] = []
+        self.ends: list[int] = []
+
+    def end(self, at: int) -> int:
+        """The place of the ``>`` for attributes that begin at ``at``, or -1."""
+        if at > self.last:
+            return -1
+        if not self.places:
+            if match := _ATTRIBUTES.match(self.html, at):
+                return match.end() - 1
+            self._find_all()
+        i = bisect_left(self.places, at)
+        return self.ends[i] if i < len(self.places) else -1
+
+    def _find_all(self) -> None:
+        self.places = [m.start() for m in _TAG_ENDS.finditer(self.html)]
+        self.ends = [-1] * (len(self.places) + 1)
+        closing: dict[str, int] = {}  # the next quote of each kind
+        for i in range(len(self.places) - 1, -1, -1):
+            mark = self.html[self.places[i]]
+            if mark == ">":
+                self.ends[i] = self.places[i]
+            else:
+                self.ends[i] = self.ends[closing[mark] + 1] if mark in closing else -1
+                closing[mark] = i
+
+
 def visible_text(html: str) -> str:
-    """Lay out one page. Broken markup never fails: what isn't a tag is text."""
-    page, at = _Page(), 0
-    while match := _TAG.search(html, at):
-        page.text(html[at:match.start()])
-        at = match.end()
-        if tag := match[2]:
+    """Lay out one page in a time that grows with its length. Broken markup never fails: what
+    isn't a tag is text."""
+    page, tags, done, at = _Page(), _Tags(html), 0, 0
+    while match := _OPENING.search(html, at):
+        start, at = match.start(), match.end()
+        tag = match[2]
+        if html.startswith("<!--", start):
+            stop = html.find("-->", at)
+            stop = len(html) if stop < 0 else stop + 3
+        elif tag:
+            stop = tags.end(at) + 1
+        else:
+            stop = html.find(">", at) + 1 if at <= tags.last else 0
+        if not stop:
+            at = start + 1
+            continue
+        page.text(html[done:start])
+        attributes, done, at = html[at:stop - 1], stop, stop
+        if tag:
             tag = tag.lower()
             if match[1]:
                 page.end(tag)
                 continue
-            page.start(tag, match[3])
+            page.start(tag, attributes)
             if tag in RAW:
-                end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
-                page.text(html[at:end.start() if end else len(html)])
+                end = re.compile(f"</{tag}\\b", re.I).search(html, at)
+                stop = html.find(">", end.end()) + 1 if end else 0
+                page.text(html[at:end.start() if stop else len(html)])
                 page.end(tag)
-                at = end.end() if end else len(html)
-    page.text(html[at:])
+                done = at = stop or len(html)
+    page.text(html[done:])
     page.close(1)
     return "\n".join(page.page.done()).replace("\x00", "").strip("\n")
 

@@ -6,11 +6,21 @@ header after it) and the digest of its payload. A record is put together again b
 reading checks each payload against its digest.
 
 Of records with the same payload one is a ``response``; the others are ``revisit`` records that
-refer to it, which have no payload of their own when written out as WARC.
+refer to it, which have no payload of their own when written out as WARC. ``write_warc_files`` and
+``read_warc_files`` exchange records with other tools.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,3 +96,55 @@ def record_bytes(records: DataFrame) -> DataFrame:
     """The records of ``read_archive`` as they stand in a WARC file, in the column ``record``."""
     body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
     return records.withColumn("record", F.concat(F.encode("header", "UTF-8"), body, F.lit((_LINE * 2).encode())))
+
+
+def write_warc_files(records: DataFrame, folder: str) -> None:
+    """Write the records of ``read_archive`` to gzipped WARC files, one per partition, in the new
+    ``folder`` on a file system that all executors reach. Each record is a gzip member of its own, so
+    that readers can start at any of them."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = fs.FileSystem.from_uri(folder)
+        files.create_dir(base, recursive=True)
+        name, own, count = f"{TaskContext.get().partitionId():08d}.warc.gz", f"{base}/.{uuid.uuid4().hex}", 0
+        with files.open_output_stream(own, compression=None) as out:
+            for record in (r for batch in batches for r in batch.column("record")):
+                out.write(gzip.compress(record.as_py(), 6, mtime=0))
+                count += 1
+        files.move(own, f"{base}/{name}")  # a repeated task puts the same complete file there
+        yield pa.RecordBatch.from_pydict({"file": [name], "records": [count]})
+
+    record_bytes(records).select("record").mapInArrow(write, "file string, records long").write.parquet(f"{folder}/manifest")
+
+
+def _records_of(stream: io.BufferedIOBase) -> Iterator[tuple[str, bytes]]:
+    """WARC header and block of each record of an open, unpacked file."""
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        head = [line]
+        while (line := stream.readline()).strip():
+            head.append(line)
+        text = b"".join(head).decode("utf-8", "replace")
+        length = re.search(r"(?im)^content-length:\s*(\d+)", text)
+        yield text, stream.read(int(length[1]) if length else 0)
+
+
+def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the gzipped WARC files in ``folder``, one file per task and one record at a
+    time: ``header`` (WARC and HTTP header), ``record_type``, ``url`` and ``payload``, the block without
+    its HTTP header."""
+    files, base = fs.FileSystem.from_uri(folder)
+    paths = [(f.path,) for f in files.get_file_info(fs.FileSelector(base)) if f.path.endswith(".warc.gz")]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, _ = fs.FileSystem.from_uri(folder)
+        for path in (p.as_py() for batch in batches for p in batch.column("path")):
+            with here.open_input_stream(path, compression=None) as packed, gzip.open(packed) as stream:
+                for head, block in _records_of(stream):
+                    http, gap, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+                    yield pa.RecordBatch.from_pydict({"header": [f"{head}\r\n{(http + gap).decode('utf-8', 'replace')}"], "payload": [payload]})
+
+    listed = spark.createDataFrame(paths, "path string").repartition(max(1, len(paths)), "path")
+    found = listed.mapInArrow(read, "header string, payload binary")
+    return found.select("header", header_field(F.col("header"), "WARC-Type").alias("record_type"),
+                        header_field(F.col("header"), "WARC-Target-URI").alias("url"), "payload")

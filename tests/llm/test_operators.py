@@ -5,6 +5,7 @@ import os
 import random
 import re
 import runpy
+import time
 from itertools import pairwise
 
 import numpy as np
@@ -279,3 +280,20 @@ def test_one_very_long_vector_hides_no_neighbours(spark, options):
     scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
     want = {(20 * q, i) for q, own in enumerate(np.argsort(-scores, axis=1)[:, :10].tolist()) for i in own}
     assert len(found & want) >= (0.9 if options else 1) * len(want)
+
+
+def test_long_roles_are_read_back(spark):
+    role = "a:\\" * 350_000
+    events = spark.createDataFrame([(1, 1, 1, "delta", role, "hi"), (1, 2, 2, "delta", "user", "x" * 3_000_000)],
+                                   "conversation long, sequence long, message long, kind string, role string, text string")
+    turns = chat.render(chat.reconstruct(events)).select(chat.parse(F.col("formatted")).alias("turns")).first().turns
+    assert [(t.role == r, t.text == x) for t, r, x in zip(turns, (role, "user"), ("hi", "x" * 3_000_000), strict=True)] == [(True, True)] * 2
+
+
+@pytest.mark.parametrize("part", ["a <b ", "<b \"", "<! ", "<div>", "<ul><li>", "<i></b>", "<table><td>", "<a<", "</script "])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    # made-up pages of a megabyte that end in the middle of things
+    started = time.process_time()
+    text = pages.visible_text(part * (1_000_000 // len(part)) + "<p>end</p>")
+    assert time.process_time() - started < 30 and isinstance(text, str)
+    assert pages.visible_text("<" + "a" * 1_000_000) == "<" + "a" * 1_000_000
