@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from peakstats.functions import mdy_date, utc_day
 from peakstats.models.sentiment import train_sentiment_model
 from peakstats.plans import counties, provinces, regions, states, tweets, world
-from peakstats.session import build_session, new_work_path
-from peakstats.sinks import write_documents, write_key_value_lines, write_partitioned
-from peakstats.sinks.tables import append_new, merge_latest_into, read_existing
+from peakstats.session import build_session
+from peakstats.sinks import write_documents, write_key_value_lines
+from peakstats.sinks.tables import append_new, finish_replacement, merge_latest, read_existing, replace_partitions
 from peakstats.sources import SCHEMAS, read_delimited
 from peakstats.sources.tables import text_schema, typed_from_text
 from peakstats.sources.text import CORRUPT_COL, first_line
@@ -127,38 +127,69 @@ def _quarantine(bad: DataFrame, malformed: DataFrame, path: str) -> None:
     append_new(bad.select(F.col(LINE_COL).alias("line"), "reason").unionByName(malformed), path, "json")
 
 
-def clean_world_reports_job(spark, input_path, output_path, quarantine_path, fmt="csv"):
-    """Typed place-days partitioned by year and month; malformed lines and rows whose date
-    does not parse are quarantined with their raw line and a reason.
+def merge_world_reports(rows: DataFrame, output_path: str) -> None:
+    """Merge worldwide reports into the table of typed place-days, partitioned by year and month.
 
-    The source rows are merged by their number into ``<output>_rows``, and the months that the
-    input touches are counted anew from there, so loads in parts equal one load, and repeating
-    a load changes nothing."""
-    rows, malformed = load_with_lines(spark, input_path, "world_reports", fmt)
-    _, bad = world.split_world_reports(rows)
-    _quarantine(bad, malformed, quarantine_path)
-    dated = (rows.drop(LINE_COL).withColumn("report_month", F.date_format(mdy_date("observation_date"), "yyyy-MM"))
+    The source rows are merged by their number into ``<output>_rows``, and the months that they
+    touch are counted anew from there, so loads in parts equal one load, and repeating a load
+    changes nothing."""
+    dated = (rows.withColumn("report_month", F.date_format(mdy_date("observation_date"), "yyyy-MM"))
              .where(F.col("report_month").isNotNull()))
     source_path = f"{output_path.rstrip('/')}_rows"
-    merge_latest_into(spark, dated, source_path, ["sno"], [F.col(c).desc() for c in dated.columns], "report_month",
-                      new_work_path(spark, "world-rows"))
+    merge_latest(dated, source_path, ["sno"], [F.col(c).desc() for c in dated.columns], "report_month")
     months = [r[0] for r in dated.select("report_month").distinct().collect()]
-    merged, _ = world.split_world_reports(spark.read.schema(dated.schema).parquet(source_path).where(F.col("report_month").isin(months)))
-    write_partitioned(merged.withColumn("year", F.year("day")).withColumn("month", F.month("day")),
-                      output_path, ["year", "month"], mode="dynamic")
+    source = rows.sparkSession.read.schema(dated.schema).parquet(source_path)
+    merged, _ = world.split_world_reports(source.where(F.col("report_month").isin(months)))
+    replace_partitions(merged.withColumn("year", F.year("day")).withColumn("month", F.month("day")), output_path, ["year", "month"])
+
+
+def merge_county_reports(rows: DataFrame, output_path: str) -> None:
+    """Merge county reports into the table with new cases and deaths, partitioned by report month.
+
+    New cases are differences from the report before, which another load may have brought. What each
+    county last reported in every month is kept in ``<output>_last_known``. So only the months from
+    the earliest new row on are read and written again: for the newest day, one month."""
+    spark, known_path = rows.sparkSession, f"{output_path.rstrip('/')}_last_known"
+    columns = [*counties.COUNTY, "report_date", "cases", "deaths"]
+    fresh = rows.select(*columns)
+    finish_replacement(spark, output_path)
+    first = fresh.agg(F.min("report_date")).first()[0]
+    if first is None:
+        return
+    month = first.strftime("%Y-%m")
+    schema = counties.clean_county_reports_of(fresh).withColumn("report_month", F.lit("")).schema
+    existing, known = read_existing(spark, output_path, schema), read_existing(spark, known_path, counties.last_known_by_month(fresh).schema)
+    if existing is not None:
+        fresh = fresh.unionByName(existing.where(F.col("report_month") >= month).select(*columns))
+    with_before = fresh if known is None else fresh.unionByName(counties.carried_into(known, month))
+    clean = counties.clean_county_reports_of(with_before).where(F.col("report_date") >= F.lit(f"{month}-01").cast("date"))
+    replace_partitions(counties.last_known_by_month(fresh), known_path, ["report_month"])  # before its source changes
+    replace_partitions(clean.withColumn("report_month", F.date_format("report_date", "yyyy-MM")), output_path, ["report_month"])
+
+
+def merge_state_reports(clean: DataFrame, output_path: str) -> None:
+    """Merge typed state rows by state and day into a table partitioned by month."""
+    clean = clean.withColumn("month", F.date_format("day", "yyyy-MM"))
+    merge_latest(clean, output_path, ["state", "day"], [F.col(c).desc_nulls_last() for c in clean.columns], "month")
 
 
-def clean_county_reports_job(spark, input_path, output_path, fmt="parquet"):
-    """Deduplicated county rows with new cases and deaths, partitioned by report month.
+def merge_tweets(clean: DataFrame, output_path: str) -> None:
+    """Merge typed posts by tweet_id into a table partitioned by post date."""
+    merge_latest(clean.withColumn("post_date", utc_day("posted_at")), output_path, ["tweet_id"], [F.col("ingested_at").desc()], "post_date")
 
-    New cases are differences from the report before, which another load may have brought. So the
-    source rows are collected in ``<output>_rows``, and the table is derived from all of them."""
-    rows = load(spark, input_path, "county_reports", fmt)
-    source_path = f"{output_path.rstrip('/')}_rows"
-    append_new(rows, source_path)
-    clean = counties.clean_county_reports_of(spark.read.schema(rows.schema).parquet(source_path))
-    write_partitioned(clean.withColumn("report_month", F.date_format("report_date", "yyyy-MM")),
-                      output_path, ["report_month"], mode="dynamic")
+
+def clean_world_reports_job(spark, input_path, output_path, quarantine_path, fmt="csv"):
+    """Typed place-days partitioned by year and month (see ``merge_world_reports``); malformed lines
+    and rows whose date does not parse are quarantined with their raw line and a reason."""
+    rows, malformed = load_with_lines(spark, input_path, "world_reports", fmt)
+    _, bad = world.split_world_reports(rows)
+    _quarantine(bad, malformed, quarantine_path)
+    merge_world_reports(rows.drop(LINE_COL), output_path)
+
+
+def clean_county_reports_job(spark, input_path, output_path, fmt="parquet"):
+    """Deduplicated county rows with new cases and deaths (see ``merge_county_reports``)."""
+    merge_county_reports(load(spark, input_path, "county_reports", fmt), output_path)
 
 
 def clean_state_reports_job(spark, input_path, output_path, quarantine_path, fmt="parquet"):
@@ -167,9 +198,7 @@ def clean_state_reports_job(spark, input_path, output_path, quarantine_path, fmt
     rows, malformed = load_with_lines(spark, input_path, "state_reports", fmt)
     clean, bad = states.split_state_reports(rows)
     _quarantine(bad, malformed, quarantine_path)
-    clean = clean.withColumn("month", F.date_format("day", "yyyy-MM"))
-    merge_latest_into(spark, clean, output_path, ["state", "day"], [F.col(c).desc_nulls_last() for c in clean.columns],
-                      "month", new_work_path(spark, "state-reports"))
+    merge_state_reports(clean, output_path)
 
 
 def clean_tweets_job(spark, input_path, output_path, quarantine_path, fmt="csv"):
@@ -179,8 +208,12 @@ def clean_tweets_job(spark, input_path, output_path, quarantine_path, fmt="csv")
     clean, bad = tweets.split_tweets(rows)
     line = F.to_json(F.struct(*[c for c in bad.columns if c != "reason"]))
     _quarantine(bad.select(line.alias(LINE_COL), "reason"), malformed, quarantine_path)
-    merge_latest_into(spark, clean.withColumn("post_date", utc_day("posted_at")), output_path, ["tweet_id"],
-                      [F.col("ingested_at").desc()], "post_date", new_work_path(spark, "tweets"))
+    merge_tweets(clean, output_path)
+
+
+def merge_province_reports(latest: DataFrame, output_path: str) -> None:
+    """Merge latest province reports into those already stored for their days; the newer one wins."""
+    merge_latest(latest, output_path, ["province_code", "day"], [F.col("received_at").desc(), F.col("report_id").desc()], "day")
 
 
 def province_latest_job(spark, input_path, output_path, fmt="parquet", merge=False):
@@ -189,18 +222,15 @@ def province_latest_job(spark, input_path, output_path, fmt="parquet", merge=Fal
     with ``merge=True`` the input's reports are merged with those already stored for those
     days instead (the newer report wins), so a partial resend cannot drop a province."""
     latest = provinces.latest_reports_of(load(spark, input_path, "province_reports", fmt))
-    if not merge:
-        write_partitioned(latest, output_path, ["day"], mode="dynamic")
-        return
-    merge_latest_into(spark, latest, output_path, ["province_code", "day"],
-                      [F.col("received_at").desc(), F.col("report_id").desc()], "day",
-                      new_work_path(spark, "province-latest-staging"))
+    if merge:
+        merge_province_reports(latest, output_path)
+    else:
+        replace_partitions(latest, output_path, ["day"])
 
 
 def region_latest_job(spark, input_path, output_path, fmt="parquet"):
     """Latest report per region and day, written partitioned by day (days present replaced)."""
-    latest = regions.region_latest_of(load(spark, input_path, "region_reports", fmt))
-    write_partitioned(latest, output_path, ["day"], mode="dynamic")
+    replace_partitions(regions.region_latest_of(load(spark, input_path, "region_reports", fmt)), output_path, ["day"])
 
 
 def user_profiles_job(spark, input_path, profiles_path, fmt="parquet"):

@@ -110,6 +110,25 @@ def clean_county_reports_of(reports: DataFrame) -> DataFrame:
                        new("cases").alias("new_cases"), new("deaths").alias("new_deaths"))
 
 
+def last_known_by_month(reports: DataFrame) -> DataFrame:
+    """Per county and month (``yyyy-MM``), the last known cases and deaths of that month; null where a
+    month has none."""
+    def last(value: str):
+        return F.max_by(value, F.when(F.col(value).isNotNull(), F.col("report_date"))).alias(value)
+
+    return reports.groupBy(*COUNTY, year_month_text("report_date").alias("report_month")).agg(last("cases"), last("deaths"))
+
+
+def carried_into(months: DataFrame, month: str) -> DataFrame:
+    """What each county had last reported before ``month``, as reports of the day before it begins, from
+    the rows of ``last_known_by_month``. Differences within the month can start from them."""
+    def last(value: str):
+        return F.max_by(value, F.when(F.col(value).isNotNull(), F.col("report_month"))).alias(value)
+
+    before = months.where(F.col("report_month") < month).groupBy(*COUNTY).agg(last("cases"), last("deaths"))
+    return before.withColumn("report_date", F.date_sub(F.to_date(F.lit(f"{month}-01")), 1))
+
+
 CLEAN_COUNTY_REPORTS_SQL = """
 WITH dedup AS (SELECT DISTINCT state, county, fips, report_date, cases, deaths FROM county_reports),
 p AS (SELECT *, last(cases IGNORE NULLS) OVER w AS pc, last(deaths IGNORE NULLS) OVER w AS pdth

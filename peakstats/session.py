@@ -100,3 +100,9 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique path below the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/peakstats/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made itself and needs no longer."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

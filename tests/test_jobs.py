@@ -1,13 +1,16 @@
 """Path-based jobs: raw CSV input, text and document outputs, partitioned tables and merges."""
 
+import functools
 import glob
 import json
 import os
+import shutil
 
 import pytest
 
 from peakstats import jobs
 from peakstats.plans import counties, regions, tweets, world
+from peakstats.sinks import tables as sinks
 
 
 @pytest.fixture(scope="module")
@@ -181,3 +184,44 @@ def test_hospital_increase_documents_in_both_semantics(spark, tables, tmp_path):
     doc = sorted((d["state"], d["year_month"], d["increase"]) for d in _docs(str(tmp_path / "doc")))
     assert coded == sorted(tuple(r) for r in states.max_hospital_increase(spark, tables).collect())
     assert doc == sorted(tuple(r) for r in states.max_hospital_increase_documented(spark, tables).collect())
+
+
+@pytest.mark.parametrize("table, job", [
+    ("world_reports", jobs.clean_world_reports_job), ("county_reports", jobs.clean_county_reports_job),
+    ("state_reports", jobs.clean_state_reports_job), ("tweets", jobs.clean_tweets_job),
+    ("province_reports", functools.partial(jobs.province_latest_job, merge=True))])
+def test_a_job_that_died_while_it_replaced_partitions_loses_nothing(spark, tables, tmp_path, monkeypatch, table, job):
+    out, rows = str(tmp_path / "out"), spark.read.parquet(f"{tables}/{table}.parquet")
+    extra = [str(tmp_path / "bad")] if job in (jobs.clean_world_reports_job, jobs.clean_state_reports_job, jobs.clean_tweets_job) else []
+    job(spark, f"{tables}/{table}.parquet", out, *extra, fmt="parquet")
+    want = _rows(spark, out)
+    rows.limit(40).write.parquet(str(tmp_path / "again"))
+    write = sinks.write_partitioned
+
+    def dies(df, path, columns, mode):
+        if path.rstrip("/") == out:
+            # the old files of one partition are gone, and the new ones did not come
+            shutil.rmtree(os.path.join(out, *[f"{c}={v}" for c, v in zip(columns, df.select(*columns).first(), strict=True)]))
+            raise RuntimeError("stopped by the test")
+        write(df, path, columns, mode)
+
+    monkeypatch.setattr(sinks, "write_partitioned", dies)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        job(spark, str(tmp_path / "again"), out, *extra, fmt="parquet")
+    monkeypatch.undo()
+    job(spark, str(tmp_path / "again"), out, *extra, fmt="parquet")
+    assert _rows(spark, out) == want
+
+
+def test_loading_the_newest_county_day_rewrites_one_month(spark, tables, tmp_path):
+    rows, out = spark.read.parquet(f"{tables}/county_reports.parquet"), tmp_path / "out"
+    last = rows.selectExpr("max(report_date)").first()[0]
+    rows.where(f"report_date < '{last}'").write.parquet(str(tmp_path / "before"))
+    rows.where(f"report_date = '{last}'").write.parquet(str(tmp_path / "newest"))
+    jobs.clean_county_reports_job(spark, str(tmp_path / "before"), str(out))
+    files = {p.parent.name: p.name for p in out.glob("report_month=*/*.parquet")}
+    jobs.clean_county_reports_job(spark, str(tmp_path / "newest"), str(out))
+    changed = {m for m, name in {p.parent.name: p.name for p in out.glob("report_month=*/*.parquet")}.items() if files.get(m) != name}
+    assert changed == {f"report_month={last:%Y-%m}"} and len(files) > 10
+    want = counties.clean_county_reports(spark, tables)
+    assert _rows(spark, str(out), *want.columns) == sorted((tuple(r) for r in want.collect()), key=repr)
