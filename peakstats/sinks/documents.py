@@ -31,8 +31,8 @@ class DocumentLog:
     between the snapshot and the marker only means the next read is longer, never wrong, and
     replaying a batch rewrites documents that are already current."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50):
+        self.path, self.compact_every = path.rstrip("/"), compact_every
         self.keys = list(keys)
         self.snapshots = f"{self.path}.snapshots"
 
@@ -48,12 +48,16 @@ class DocumentLog:
 
     def upsert(self, docs: DataFrame, batch_id: int) -> None:
         """Record ``docs`` as the newest version of their keys. Rewriting the same batch id
-        replaces that batch's folder, so a retried batch is neither lost nor doubled."""
+        replaces that batch's folder, so a retried batch is neither lost nor doubled. Every
+        ``compact_every`` batches (0: never) the log is compacted."""
         _, generation = self._marker(docs.sparkSession)
         docs.write.mode("overwrite").parquet(f"{self.path}/generation={generation}/{BATCH_COL}={int(batch_id)}")
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.compact(docs.sparkSession, batch_id)
 
-    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        """Current documents: the newest version of every key."""
+    def read(self, spark: SparkSession, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
+        """Current documents: the newest version of every key. With ``before``, as they were before
+        that batch, so that a batch can be repeated."""
         upto, generation = self._marker(spark)
         batch_schema = None
         if schema is not None:
@@ -62,7 +66,8 @@ class DocumentLog:
         try:
             reader = spark.read.schema(batch_schema) if batch_schema is not None else spark.read
             recent = reader.parquet(f"{self.path}/generation={generation}")
-            parts.append(recent if upto is None else recent.filter(F.col(BATCH_COL) > upto))
+            recent = recent if upto is None else recent.filter(F.col(BATCH_COL) > upto)
+            parts.append(recent if before is None else recent.filter(F.col(BATCH_COL) < before))
         except AnalysisException:
             if upto is None:
                 raise

@@ -7,7 +7,7 @@ or make the read fail (``"fail"``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,39 +38,41 @@ def _re_escape(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in sep)
 
 
-def project_positional(lines: DataFrame, columns: Sequence[tuple[int, str, T.DataType]],
-                       sep: str = ",", header: str | None = None,
-                       on_malformed: str = "drop", line_col: str = "value") -> DataFrame:
+def project_positional(lines: DataFrame, columns: Sequence[tuple[int, str, T.DataType | Callable[[Column], Column]]],
+                       sep: str = ",", header: str | None = None, on_malformed: str = "drop",
+                       line_col: str = "value", n_fields: int | None = None) -> DataFrame:
     """Type fields of delimited lines by position.
 
-    ``columns`` lists ``(index, name, type)``; index ``-1`` means the last non-empty field.
-    Lines equal to ``header`` are skipped. A line is malformed when a required field is
-    missing or does not convert to its type; such lines are dropped, or raise when
-    ``on_malformed="fail"``.
+    ``columns`` lists ``(index, name, type)``; index ``-1`` means the last non-empty field. Instead
+    of a type, a function of the field's text may be given, whose result must not be null.
+    Lines equal to ``header`` are skipped. A line is malformed when it has another number of fields
+    than ``n_fields`` (if given), or when a required field is missing or does not convert. Such
+    lines are dropped, raise when ``on_malformed="fail"``, or stay with ``"keep"``, which adds the
+    columns ``malformed`` and ``line`` to every row.
     """
-    if on_malformed not in ("drop", "fail"):
-        raise ValueError("on_malformed must be 'drop' or 'fail'")
+    if on_malformed not in ("drop", "fail", "keep"):
+        raise ValueError("on_malformed must be 'drop', 'fail' or 'keep'")
     src = lines
     if header is not None:
         src = src.filter(F.col(line_col) != F.lit(header))
     parts = F.split(F.col(line_col), _re_escape(sep), -1)
-    projected, checks = [], []
+    bad = F.lit(False) if n_fields is None else F.size(parts) != n_fields
+    projected = []
     for index, name, kind in columns:
         raw = last_nonempty_field(F.col(line_col), sep) if index == -1 else F.get(parts, index)
-        raw_trimmed = F.when(raw == "", None).otherwise(raw)
-        typed = raw_trimmed if isinstance(kind, T.StringType) else _convert(raw_trimmed, kind)
+        if isinstance(kind, T.DataType):
+            raw_trimmed = F.when(raw == "", None).otherwise(raw)
+            typed = raw_trimmed if isinstance(kind, T.StringType) else _convert(raw_trimmed, kind)
+            bad = bad | raw.isNull() | (raw_trimmed.isNotNull() & typed.isNull())
+        else:
+            typed = kind(raw)
+            bad = bad | typed.isNull()
         projected.append(typed.alias(name))
-        checks.append(raw.isNull() | (raw_trimmed.isNotNull() & typed.isNull()))
-    bad = checks[0]
-    for c in checks[1:]:
-        bad = bad | c
-    flagged = src.select(*projected, bad.alias("_malformed"))
+    if on_malformed == "keep":
+        return src.select(*projected, bad.alias("malformed"), F.col(line_col).alias("line"))
     if on_malformed == "fail":
-        flagged = flagged.withColumn(
-            "_malformed",
-            F.when(F.col("_malformed"), F.raise_error(F.lit("malformed input line")))
-            .otherwise(F.col("_malformed")))
-    return flagged.filter(~F.col("_malformed")).drop("_malformed")
+        bad = F.when(bad, F.raise_error(F.lit("malformed input line"))).otherwise(bad)
+    return src.select(*projected, bad.alias("_malformed")).filter(~F.col("_malformed")).drop("_malformed")
 
 
 def _convert(raw: Column, kind: T.DataType) -> Column:

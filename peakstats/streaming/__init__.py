@@ -1,6 +1,7 @@
 """Structured Streaming jobs: running answers kept current as reports and posts arrive,
 per-batch answers, replay-safe deduplication and merge-by-key of the latest reports."""
 
+from peakstats.streaming import arrivals
 from peakstats.streaming.feeds import read_feed
 from peakstats.streaming.jobs import (
     top_province_stream, top_province_per_batch_stream, top_icu_share_stream, peak_tweet_day_stream,
@@ -8,8 +9,10 @@ from peakstats.streaming.jobs import (
     hourly_post_counts_stream, dedup_state_feed_stream, upsert_province_latest_stream,
     hospitalized_status_stream,
 )
+from peakstats.streaming.arrivals import arrival_hour_documents_stream, province_line_stream
 
 __all__ = [
+    "arrival_hour_documents_stream", "province_line_stream",
     "read_feed", "top_province_stream", "top_province_per_batch_stream", "top_icu_share_stream",
     "peak_tweet_day_stream",
     "max_hospital_increase_stream", "max_hospital_increase_per_batch_stream",

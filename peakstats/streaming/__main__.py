@@ -22,6 +22,8 @@ JOBS = {
     "hourly-post-counts": streaming.hourly_post_counts_stream,
     "dedup-state-feed": streaming.dedup_state_feed_stream,
     "upsert-province-latest": streaming.upsert_province_latest_stream,
+    "province-lines": streaming.province_line_stream,
+    "arrival-hour-documents": streaming.arrival_hour_documents_stream,
     "hospitalized-status": streaming.hospitalized_status_stream,
 }
 

@@ -278,3 +278,72 @@ def test_hourly_counts_with_a_bounded_dedup_horizon(spark, tmp_path):
                                         dedup_horizon="7 days").awaitTermination()
     got = [r.posts for r in DocumentLog(out, ["user_location", "window_start"]).read(spark).collect()]
     assert got == [3]
+
+
+def _forget_commit(checkpoint, batch):
+    for name in (f"{batch}", f".{batch}.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+
+
+def test_province_lines_fill_two_tables_once_through_a_restart(spark, tmp_path):
+    feed, out, ckpt = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    feed.mkdir()
+    line = lambda day, region, province, total: f"7,{day}T17:00:00,X,1,{region},2,{province},AL,45.1,7.2,{total}"
+    # made-up lines: good ones, a repeated one, and several that don't fit
+    good = [line("2020-03-01", "North", "Alpha", 10), line("2020-03-01", "North", "Alpha", 10), line("2020-03-02", "", " Beta ", "-3")]
+    bad = [line("2020-02-30", "North", "Alpha", 1), line("2020-03-01", "North", "Alpha", ""), line("2020-03-01", "North", "Alpha", "2.5"),
+           line("2020-03-01", "North, East", "Alpha", 5), "7,2020-03-01T17:00:00,X,1,Nor", "th,2,Alpha,AL,45.1,7.2,10", "", line("2020-03-01", "N", "A", 2**63),
+           "7,2020-03-01 17:00:00,X,1,N,2,A,AL,45.1,7.2,1"]
+    header = streaming.arrivals.LINE_HEADER
+    (feed / "a.txt").write_text("\n".join([header, *good[:2], *bad[:5]]) + "\n")
+    _run(streaming.province_line_stream, spark, str(feed), out, ckpt)
+    (feed / "b.txt").write_text("\n".join([header, good[2], *bad[5:]]) + "\n")
+    _run(streaming.province_line_stream, spark, str(feed), out, ckpt)
+    # the second batch is repeated: its files came, but the stream died before it noted that
+    _forget_commit(ckpt, 1)
+    _run(streaming.province_line_stream, spark, str(feed), out, ckpt)
+    rows = spark.read.parquet(f"{out}/reports").drop("batch_id").collect()
+    assert sorted((str(r.day), r.region_name, r.province_name, r.total_cases) for r in rows) == [
+        ("2020-03-01", "North", "Alpha", 10)] * 2 + [("2020-03-02", "", " Beta ", -3)]
+    assert sorted(r.line for r in spark.read.parquet(f"{out}/quarantine").collect()) == sorted(bad)
+
+
+def test_lines_with_eleven_fields_reach_the_running_answer(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "a.txt").write_text("7,2020-03-01T17:00:00,X,1,North,2,Alpha,AL,45.1,7.2,10\n8,2020-03-01T17:00:00,X,1,North,3,Beta,BE,45.1,7.2,12\n")
+    out = str(tmp_path / "out")
+    streaming.top_province_stream(spark, str(tmp_path / "feed"), out, str(tmp_path / "ckpt"), fmt="lines").awaitTermination()
+    assert [r.province_name for r in DocumentLog(out, ["day", "region_name"]).read(spark).collect()] == ["Beta"]
+
+
+def test_every_arrival_hour_has_one_document_even_if_nothing_came(spark, tmp_path):
+    feed, ticks, out, ckpt = (str(tmp_path / n) for n in ("feed", "ticks", "out", "ckpt"))
+    reports = [_province(1, "2020-03-01T17:00:00", "2020-03-01T17:10:00", "North", "Alpha", 10), _province(2, "2020-03-01T17:00:00", "2020-03-01T17:20:00", "North", "Beta", 25),
+               _province(3, "2020-03-01T17:00:00", "2020-03-01T19:20:00", "North", "Alpha", 11), _province(4, "2020-03-01T17:00:00", "2020-03-01T20:20:00", "North", "Alpha", None)]
+
+    def run(*hours):
+        _write(ticks, f"{hours[0]}.json", [{"timestamp": f"2020-03-01T{h}:30:00Z"} for h in hours])
+        clock = spark.readStream.schema("timestamp timestamp").json(ticks)
+        streaming.arrival_hour_documents_stream(spark, feed, out, ckpt, trigger="available_now", clock=clock).awaitTermination()
+        return {r.batch_start.hour: [tuple(x) for x in r.content] for r in DocumentLog(out, ["batch_start"]).read(spark).collect()}
+
+    _write(feed, "a.json", reports[:2])
+    first = run(17, 18)
+    assert first == {17: [("2020-03-01", "North", "Beta", "25")]}
+    _write(feed, "b.json", reports[2:])
+    want = first | {18: [], 19: [("2020-03-01", "North", "Alpha", "11")], 20: [], 21: []}
+    assert run(19, 20, 21, 22) == want
+    last = max(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
+    _forget_commit(ckpt, last)
+    assert run(22) == want  # the last batch is repeated
+    documents = DocumentLog(out, ["batch_start"]).read(spark)
+    assert streaming.arrivals.arrival_hour_rows(documents).count() == 2
+
+
+def test_logs_stay_short_however_many_batches_come(spark, tmp_path):
+    log = DocumentLog(str(tmp_path / "docs"), ["k"], compact_every=4)
+    for i in range(14):
+        log.upsert(spark.createDataFrame([(i % 3, i)], "k int, v int").coalesce(1), i)
+    newest = max((tmp_path / "docs").glob("generation=*"), key=lambda p: int(p.name.split("=")[1]))
+    assert len(list(newest.glob("batch_id=*"))) == 2
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [(0, 12), (1, 13), (2, 11)]
