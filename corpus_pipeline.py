@@ -15,7 +15,8 @@ from peakstats.llm import language, passages, simhash
 from peakstats.llm.queries import pack_documents
 from peakstats.llm.storage import staged
 
-# Texts of the learned languages score above 0.5, even short ones; other scripts and noise near 0.
+# Texts of the learned languages score above 0.5; other scripts and noise near 0. The score of a short
+# text can be lower by chance, by about one over the square root of its length.
 LEAST_SCORE = 0.3
 
 
@@ -23,8 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Drop documents without letters and those in none of the languages that the documents are
     labelled with."""
     model = language.train(docs)
+    least = F.lit(LEAST_SCORE) - 1 / F.sqrt(F.greatest(F.length("document.text"), F.lit(1)))
     found = docs.select(F.struct("*").alias("document"), language.identify(F.col("text"), model).alias("found"))
-    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_SCORE)).select("document.*")
+    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") > 0) & (F.col("found.score") >= least)).select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

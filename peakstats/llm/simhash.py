@@ -115,7 +115,9 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
     if distance == 0:
         return fingerprints.select(value.alias("src"), value.alias("dst")).limit(0)
     masks = F.array(*[F.lit(m - 2**64 if m >= 2**63 else m) for m in _bands(distance)])
-    filed = (fingerprints.select(value.alias("value"), F.posexplode(masks).alias("band", "mask"))
+    # Fingerprints are small and their bands many: share them out before they multiply.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filed = (fingerprints.repartition(tasks).select(value.alias("value"), F.posexplode(masks).alias("band", "mask"))
              .groupBy("band", F.col("value").bitwiseAND(F.col("mask")).alias("key"))
              .agg(F.collect_list("value").alias("values")).where(F.size("values") > 1).select("values"))
 

@@ -33,6 +33,13 @@ def test_documents_of_known_languages_stay(spark):
     assert ids(kept.collect()) == [None, 0, 0, *range(1, 8), 12]
 
 
+def test_short_texts_of_known_languages_stay(spark):
+    short = [(100 + i, " ".join(prose(i).split()[:3]), None) for i in range(300)]
+    docs = table(spark, [(i, prose(i), "en") for i in range(40)] + short + [(999, "Это другой язык", None), (998, "xq zzkj wvvq", None)])
+    kept = ids(pipeline.keep_known_languages(spark, docs, "").collect())
+    assert kept == [*range(40), *range(100, 400)]
+
+
 def test_one_of_each_group_of_near_copies_stays(spark):
     docs = table(spark, [(1, prose(1), "en"), (2, prose(1).upper(), "en"), (3, prose(3), None), (3, prose(3), None), (4, None, None), (5, "", None),
                          (6, prose(6), None), (6, prose(7), None), (None, prose(8), None)])
