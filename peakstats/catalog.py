@@ -10,7 +10,9 @@ from collections.abc import Callable
 QUERY_MODULES = ["peakstats.plans.provinces", "peakstats.plans.regions", "peakstats.plans.world",
                  "peakstats.plans.counties", "peakstats.plans.states", "peakstats.plans.tweets",
                  "peakstats.plans.networks", "peakstats.plans.combined", "peakstats.models.sentiment", "peakstats.models.forecast",
-                 "peakstats.models.clusters", "peakstats.models.waves"]
+                 "peakstats.models.icu",
+                 "peakstats.models.clusters", "peakstats.models.waves",
+                 "peakstats.loads", "peakstats.publishing"]
 
 
 def queries() -> dict[str, Callable]:
@@ -20,8 +22,9 @@ def queries() -> dict[str, Callable]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module_name:
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"] and \
-                    not name.startswith("train_"):
+            first, second, *others = [*inspect.signature(fn).parameters.values(), None, None][:2] + list(inspect.signature(fn).parameters.values())[2:]
+            named = first is not None and second is not None and (first.name, second.name) == ("spark", "tables_dir")
+            if named and all(p.default is not p.empty for p in others) and not name.startswith("train_"):
                 found[name] = fn
     return found
 

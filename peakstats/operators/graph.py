@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, src:
     DataFrame of extra, possibly isolated nodes); component = smallest node id reachable
     from the node, itself included. Node ids must be comparable (strings or numbers); edges
     with a null end are left out."""
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    pairs = _staged(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")))  # edges may be costly to find
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     if nodes is not None:
         ends = ends.union(nodes.select(F.col(nodes.columns[0]).alias("node")))

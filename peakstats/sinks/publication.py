@@ -13,6 +13,7 @@ repeated tasks are named once, since only the attempt that Spark accepted counts
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,47 +25,38 @@ from pyspark.sql.types import StructType
 
 
 class FolderStore:
-    """Documents in a folder that all executors reach. Another store needs the same
-    methods. A run is open while the file ``writing/<run>`` is there."""
+    """Documents in a folder that all executors reach. Another store needs the same methods."""
 
     def __init__(self, folder: str):
         self.files, self.base = fs.FileSystem.from_uri(folder)
 
-    def open(self, run: str) -> None:
-        """Begin a run."""
-        self.files.create_dir(f"{self.base}/writing", recursive=True)
-        self.files.open_output_stream(f"{self.base}/writing/{run}", compression=None).close()
-
     def put(self, run: str, documents: Iterator[dict]) -> str:
-        """Store the documents of one task, unseen by readers, and return their name. A task that
-        ends after its run was withdrawn removes them again."""
+        """Store the documents of one task, unseen by readers, and return their name."""
         name = f"{run}/{uuid.uuid4().hex}.json"
         self.files.create_dir(f"{self.base}/documents/{run}", recursive=True)
         with self.files.open_output_stream(f"{self.base}/documents/{name}", compression=None) as out:
             for document in documents:
                 out.write((json.dumps(document, ensure_ascii=False, default=str) + "\n").encode())
-        if self.files.get_file_info(f"{self.base}/writing/{run}").type == fs.FileType.NotFound:
-            self.files.delete_file(f"{self.base}/documents/{name}")
         return name
 
     def _numbers(self) -> list[int]:
         listed = self.files.get_file_info(fs.FileSelector(f"{self.base}/published", allow_not_found=True))
         return sorted(int(f.base_name[:-5]) for f in listed if f.base_name.endswith(".json"))
 
-    def publish(self, run: str, names: list[str]) -> None:
+    def publish(self, names: list[str]) -> None:
         """Let readers see these documents instead of the ones before."""
         self.files.create_dir(f"{self.base}/published", recursive=True)
         number, unseen = max(self._numbers(), default=0) + 1, f"{self.base}/published/.{uuid.uuid4().hex}"
         with self.files.open_output_stream(unseen, compression=None) as out:
             out.write(json.dumps(names).encode())
         self.files.move(unseen, f"{self.base}/published/{number:012d}.json")
-        self.files.delete_file(f"{self.base}/writing/{run}")
 
-    def withdraw(self, run: str) -> None:
-        """Remove what a run has put."""
-        self.files.delete_file(f"{self.base}/writing/{run}")
-        if self.files.get_file_info(f"{self.base}/documents/{run}").type != fs.FileType.NotFound:
+    def withdraw(self, run: str) -> bool:
+        """Remove what a run has put. False if there was nothing."""
+        found = self.files.get_file_info(f"{self.base}/documents/{run}").type != fs.FileType.NotFound
+        if found:
             self.files.delete_dir(f"{self.base}/documents/{run}")
+        return found
 
     def published(self) -> list[str]:
         """Names of the documents that readers see."""
@@ -81,15 +73,14 @@ class _Stored(WriterCommitMessage):
 
 
 class _PublicationWriter(DataSourceWriter):
-    def __init__(self, folder: str):
-        self.folder, self.run = folder, uuid.uuid4().hex
-        FolderStore(folder).open(self.run)
+    def __init__(self, folder: str, run: str):
+        self.folder, self.run = folder, run
 
     def write(self, iterator: Iterator[Row]) -> _Stored:
         return _Stored(FolderStore(self.folder).put(self.run, (row.asDict(recursive=True) for row in iterator)))
 
     def commit(self, messages: list[_Stored | None]) -> None:
-        FolderStore(self.folder).publish(self.run, [m.name for m in messages if m is not None])
+        FolderStore(self.folder).publish([m.name for m in messages if m is not None])
 
     def abort(self, messages: list[_Stored | None]) -> None:
         FolderStore(self.folder).withdraw(self.run)
@@ -105,14 +96,22 @@ class PublicationSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
         if not overwrite:
             raise ValueError("a publication is replaced as a whole: use mode('overwrite')")
-        return _PublicationWriter(self.options["folder"])
+        return _PublicationWriter(self.options["folder"], self.options.get("run") or uuid.uuid4().hex)
 
 
 def publish(documents: DataFrame, folder: str) -> None:
     """Replace the documents published in ``folder`` by ``documents``, null fields included."""
-    spark = documents.sparkSession
-    spark.dataSource.register(PublicationSource)
-    documents.write.format("publication").mode("overwrite").option("folder", folder).save()
+    documents.sparkSession.dataSource.register(PublicationSource)
+    run = uuid.uuid4().hex
+    try:
+        documents.write.format("publication").mode("overwrite").option("folder", folder).option("run", run).save()
+    except Exception:
+        # Tasks that are stopped late can leave a file after the run was withdrawn.
+        quiet = 0
+        while quiet < 6:
+            quiet = 0 if FolderStore(folder).withdraw(run) else quiet + 1
+            time.sleep(0.5)
+        raise
 
 
 def read_publication(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

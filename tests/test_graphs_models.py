@@ -8,9 +8,12 @@ import re
 
 import pyarrow.parquet as pq
 
-from peakstats.models import clusters, forecast, sentiment, waves
+from pyspark.sql import functions as F
+
+from peakstats.models import clusters, forecast, icu, sentiment, waves
 from peakstats.operators.graph import connected_components
 from peakstats.plans import networks
+from peakstats.sources import read_table
 
 
 def union_find(pairs):
@@ -114,6 +117,45 @@ def test_forecast_backtest_beats_baselines_on_a_trend(spark):
     start = dt.date(2020, 3, 1)
     rows = [("S", "C", 1, start + dt.timedelta(days=i), 10 + 5 * i) for i in range(60)]
     daily = spark.createDataFrame(rows, "state string, county string, fips long, report_date date, new_cases long")
-    got = forecast.forecast_backtest(daily).first()
-    assert got.rows == 7
-    assert got.mae_trend < 1e-6 < got.mae_last_week_mean < got.mae_zero
+    rows = forecast.forecast_backtest(daily).collect()
+    assert len(rows) == 4  # sixty days have reports before four of the dates
+    for got in rows:
+        assert got.rows == 7
+        assert got.mae_trend < 1e-6 < got.mae_last_week_mean < got.mae_zero
+
+
+def test_forecast_knows_the_days_of_the_week(spark):
+    start = dt.date(2020, 3, 2)  # a Monday
+    shares = [1.1, 1.1, 1.1, 1.1, 1.1, 1.1, 0.4]
+    rows = [("S", f"C{k}", None, start + dt.timedelta(days=i), round(1000 * k * shares[i % 7])) for k in (1, 2) for i in range(70)]
+    daily = spark.createDataFrame(rows, "state string, county string, fips long, report_date date, new_cases long")
+    for r in forecast.forecast_of(daily).collect():
+        assert abs(r.new_cases - 1000 * int(r.county[1]) * shares[r.forecast_date.weekday()]) < 1
+
+
+def test_county_forecasts_beat_both_baselines(spark, data_root):
+    total = forecast.county_forecast_backtest(spark, os.path.join(data_root, "sf0.1")).selectExpr(
+        "sum(rows * mae_trend) as trend", "sum(rows * mae_last_week_mean) as week", "sum(rows * mae_zero) as zero", "count(*) as dates").first()
+    assert total.dates == 20 and total.trend < 0.97 * total.week < total.zero
+
+
+def test_intensive_care_forecasts_use_only_what_was_known(spark, data_root):
+    reports = read_table(spark, os.path.join(data_root, "sf0.1"), "region_reports").persist()
+    every = {(r.region_code, r.made_on): r for r in icu.icu_forecasts_of(reports).collect()}
+    known = [r for r in every.values() if r.last_known is not None]
+    assert sum(abs(r.predicted - r.actual) for r in known) < sum(abs(r.last_known - r.actual) for r in known)
+    for made_on in sorted({m for _, m in every})[::12]:
+        # what came later says something else entirely, and what was known says the same
+        late = F.col("received_at") >= F.lit(made_on + dt.timedelta(days=1)).cast("timestamp")
+        changed = reports.withColumn("intensive_care", F.when(late, F.lit(5000)).otherwise(F.col("intensive_care"))) \
+            .withColumn("new_positive", F.when(late, F.lit(-7)).otherwise(F.col("new_positive")))
+        again = [r for r in icu.icu_forecasts_of(changed).collect() if r.made_on == made_on]
+        assert again and all((r.predicted, r.last_known) == (every[r.region_code, made_on].predicted, every[r.region_code, made_on].last_known) for r in again)
+        newest = {}
+        for r in reports.where(~late & (F.to_date("reported_at") <= F.lit(made_on))).collect():
+            key = r.region_code, r.reported_at.date()
+            newest[key] = max(newest.get(key, (r.received_at, r.report_id, None)), (r.received_at, r.report_id, r.intensive_care), key=lambda v: v[:2])
+        for region in {k[0] for k in newest}:
+            days = [(d, v[2]) for (one, d), v in newest.items() if one == region and v[2] is not None]
+            if (region, made_on) in every:
+                assert every[region, made_on].last_known == (max(days)[1] if days else None)

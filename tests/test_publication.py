@@ -1,6 +1,5 @@
 """Publications appear whole or not at all. The documents are made up."""
 
-import time
 from pathlib import Path
 
 import pytest
@@ -27,11 +26,7 @@ def test_a_failed_publication_leaves_the_earlier_one_and_no_documents(spark, tmp
     with pytest.raises(Exception, match="stopped by the test"):
         publish(many, folder)
     assert read() == want
-    for _ in range(50):  # tasks that were still running remove their documents themselves
-        if set(Path(folder).rglob("*.json")) == stored:
-            break
-        time.sleep(0.2)
-    assert set(Path(folder).rglob("*.json")) == stored and not list((Path(folder) / "writing").iterdir())
+    assert set(Path(folder).rglob("*.json")) == stored
     publish(spark.createDataFrame([("B", 5)], SCHEMA), folder)
     publish(spark.createDataFrame([("B", 5)], SCHEMA), folder)
     assert read() == [("B", 5)]
