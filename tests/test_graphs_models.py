@@ -154,7 +154,8 @@ def test_intensive_care_forecasts_use_only_what_was_known(spark, data_root):
         newest = {}
         for r in reports.where(~late & (F.to_date("reported_at") <= F.lit(made_on))).collect():
             key = r.region_code, r.reported_at.date()
-            newest[key] = max(newest.get(key, (r.received_at, r.report_id, None)), (r.received_at, r.report_id, r.intensive_care), key=lambda v: v[:2])
+            own = r.received_at, r.report_id, r.intensive_care
+            newest[key] = max(newest.get(key, own), own, key=lambda v: v[:2])
         for region in {k[0] for k in newest}:
             days = [(d, v[2]) for (one, d), v in newest.items() if one == region and v[2] is not None]
             if (region, made_on) in every:
