@@ -22,9 +22,9 @@ def queries() -> dict[str, Callable]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module_name:
                 continue
-            first, second, *others = [*inspect.signature(fn).parameters.values(), None, None][:2] + list(inspect.signature(fn).parameters.values())[2:]
-            named = first is not None and second is not None and (first.name, second.name) == ("spark", "tables_dir")
-            if named and all(p.default is not p.empty for p in others) and not name.startswith("train_"):
+            parameters = list(inspect.signature(fn).parameters.values())
+            ready = all(p.default is not p.empty for p in parameters[2:])
+            if [p.name for p in parameters[:2]] == ["spark", "tables_dir"] and ready and not name.startswith("train_"):
                 found[name] = fn
     return found
 
