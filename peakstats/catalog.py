@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 QUERY_MODULES = ["peakstats.plans.provinces", "peakstats.plans.regions", "peakstats.plans.world",
                  "peakstats.plans.counties", "peakstats.plans.states", "peakstats.plans.tweets",
-                 "peakstats.plans.networks", "peakstats.plans.combined", "peakstats.models.sentiment", "peakstats.models.forecast",
+                 "peakstats.plans.networks", "peakstats.plans.combined",
+                 "peakstats.plans.bulletins", "peakstats.models.sentiment", "peakstats.models.forecast",
                  "peakstats.models.icu",
                  "peakstats.models.clusters", "peakstats.models.waves",
                  "peakstats.loads", "peakstats.publishing"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from peakstats.functions import mdy_date, utc_day
 from peakstats.models.sentiment import train_sentiment_model
-from peakstats.plans import counties, provinces, regions, states, tweets, world
+from peakstats.plans import bulletins, counties, provinces, regions, states, tweets, world
 from peakstats.session import build_session
 from peakstats.sinks import write_documents, write_key_value_lines
 from peakstats.sinks.tables import append_new, finish_replacement, merge_latest, read_existing, replace_partitions
@@ -233,6 +233,48 @@ def region_latest_job(spark, input_path, output_path, fmt="parquet"):
     replace_partitions(regions.region_latest_of(load(spark, input_path, "region_reports", fmt)), output_path, ["day"])
 
 
+def merge_report_history(readings: DataFrame, output_path: str) -> None:
+    """Add readings (see ``bulletins.readings_of``) to the history table, partitioned by report month.
+
+    What arrived is kept in ``<output>_readings``, and the months that it touches are written anew from
+    there. So loads in any order equal one load, and repeating a load changes nothing."""
+    spark, source_path = readings.sparkSession, f"{output_path.rstrip('/')}_readings"
+    dated = readings.withColumn("report_month", F.date_format("day", "yyyy-MM"))
+    merge_latest(dated, source_path, [*bulletins.REPORT, "received_at"], [F.col("report_id").desc()], "report_month")
+    months = [r[0] for r in dated.select("report_month").distinct().collect()]
+    known = spark.read.schema(dated.schema).parquet(source_path).where(F.col("report_month").isin(months))
+    replace_partitions(bulletins.history_of(known).withColumn("report_month", F.date_format("day", "yyyy-MM")), output_path, ["report_month"])
+
+
+def report_history_job(spark, input_path, output_path):
+    """Add the province and region reports of a tables folder to the history of all figures."""
+    for source in ("province", "region"):
+        reports = load(spark, f"{input_path}/{source}_reports.parquet", f"{source}_reports")
+        merge_report_history(bulletins.readings_of(reports, source), output_path)
+
+
+def issue_bulletins(bulletin: DataFrame, output_path: str) -> list:
+    """Write one bulletin (a partition) per week, and again only those that differ from what was
+    issued. Returns the Mondays of the weeks issued by this run."""
+    spark = bulletin.sparkSession
+    finish_replacement(spark, output_path)
+    issued = read_existing(spark, output_path, bulletin.schema)
+    if issued is None:
+        changed = bulletin
+    else:
+        issued = issued.select(*bulletin.columns)  # partition columns are read last
+        changed = bulletin.exceptAll(issued).union(issued.exceptAll(bulletin))
+    weeks = sorted(r[0] for r in changed.select("week_start").distinct().collect())
+    if weeks:
+        replace_partitions(bulletin.where(F.col("week_start").isin(weeks)), output_path, ["week_start"])
+    return weeks
+
+
+def weekly_bulletins_job(spark, input_path, output_path):
+    """Issue the weekly bulletins of a tables folder; late reports reissue the weeks that they change."""
+    return issue_bulletins(bulletins.weekly_region_bulletin(spark, input_path), output_path)
+
+
 def user_profiles_job(spark, input_path, profiles_path, fmt="parquet"):
     """Merge the input's author profiles into the profile table at ``profiles_path``: per
     author the newer ingestion wins, and ``posts`` counts the distinct posts of all loads, whose
@@ -294,6 +336,8 @@ JOBS = {
     "province-latest": province_latest_job,
     "region-latest": region_latest_job,
     "user-profiles": user_profiles_job,
+    "report-history": report_history_job,
+    "weekly-bulletins": weekly_bulletins_job,
 }
 
 
@@ -301,7 +345,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="peakstats.jobs", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS) + ["train-sentiment", "run", "list"])
-    parser.add_argument("--input", help="input path (a tables folder for run and train-sentiment)")
+    parser.add_argument("--input", help="input path (a tables folder for run, train-sentiment, report-history and weekly-bulletins)")
     parser.add_argument("--output", help="output path (model path for train-sentiment)")
     parser.add_argument("--query", help="query name for run (see the list job)")
     parser.add_argument("--output-format", default="parquet", choices=["parquet", "json", "csv"])

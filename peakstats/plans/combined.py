@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakstats.functions import year_month_text
-from peakstats.operators import previous_delta
+from peakstats.operators import complete_daily_totals, previous_delta
 from peakstats.plans import counties, provinces, regions, states, tweets, world
 from peakstats.sources import read_table
 
@@ -55,6 +55,14 @@ FROM u WHERE total IS NOT NULL
 """
 
 
+def complete_daily_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily case series without gaps or falls for every place of all five report feeds.
+
+    Revised totals are replaced by the closest series that never falls, and days without a report lie
+    evenly between their neighbours, so rates and comparisons can build on it."""
+    return complete_daily_totals(unified_daily_cases(spark, tables_dir), PLACE, "day", "total")
+
+
 def country_posts_and_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country and month, the posts that came from there next to its new confirmed cases.
 

@@ -309,6 +309,42 @@ PROFILE_COLUMNS = ["user_location", "user_description", "user_created", "user_fo
                    "user_friends", "user_favourites", "user_verified"]
 
 
+def sentiment_words_of(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``sentiment_words`` over DataFrames of posts and their labels."""
+    few = posts.select("tweet_id", "body").join(labels.select("tweet_id", "sentiment"), "tweet_id").dropDuplicates(["tweet_id"])
+    pieces = F.filter(F.split("body", r"[\t-\r\x{85}\p{Z}]+"), lambda piece: ~piece.rlike("^(?i)(#|https?://)"))
+    runs = F.regexp_extract_all(F.array_join(pieces, " "), F.lit(r"\p{L}+"), F.lit(0))
+    words = few.select("sentiment", F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("word"))
+
+    def lean(sentiment: str):
+        posts_with_label = few.where(F.col("sentiment") == sentiment).select(F.count("*")).scalar()
+        return F.log((F.col(sentiment) + 0.5) / (posts_with_label + 1))
+
+    counts = words.groupBy("word").agg(*[F.count_if(F.col("sentiment") == s).alias(s) for s in ("negative", "neutral", "positive")])
+    return counts.withColumn("lean", F.round(lean("positive") - lean("negative"), 6))
+
+
+def sentiment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word of the labelled posts, how many negative, neutral and positive posts contain it, and to
+    which side it leans (above 0: positive).
+
+    Words are runs of letters, whatever their case; hashtags and links are left out. The lean is the
+    logarithm of the word's share among positive posts over that among negative ones."""
+    return sentiment_words_of(_posts(spark, tables_dir), read_table(spark, tables_dir, "tweet_labels"))
+
+
+SENTIMENT_WORDS_SQL = r"""
+WITH d AS (SELECT tweet_id, any_value(body) AS body, any_value(sentiment) AS sentiment FROM tweets JOIN tweet_labels USING (tweet_id) GROUP BY 1),
+p AS (SELECT tweet_id, sentiment, unnest(regexp_split_to_array(body, '[\t-\r\x{85}\p{Z}]+')) AS piece FROM d),
+w AS (SELECT DISTINCT tweet_id, sentiment, lower(unnest(regexp_extract_all(piece, '\p{L}+'))) AS word FROM p
+      WHERE NOT regexp_matches(piece, '^(#|https?://)', 'i')),
+n AS (SELECT count(*) FILTER (sentiment = 'negative') AS neg, count(*) FILTER (sentiment = 'positive') AS pos FROM d),
+c AS (SELECT word, count(*) FILTER (sentiment = 'negative') AS negative, count(*) FILTER (sentiment = 'neutral') AS neutral,
+             count(*) FILTER (sentiment = 'positive') AS positive FROM w GROUP BY word)
+SELECT c.*, round(ln((positive + 0.5) / (pos + 1)) - ln((negative + 0.5) / (neg + 1)), 6) AS lean FROM c, n
+"""
+
+
 def user_profiles_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per author: the profile fields of the author's most recently ingested post
     (ties: largest tweet_id) and the number of distinct posts. A single partial-then-final

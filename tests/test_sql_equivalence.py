@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_matches
 
-MODULES = ["provinces", "regions", "world", "counties", "states", "tweets", "combined"]
+MODULES = ["provinces", "regions", "world", "counties", "states", "tweets", "combined", "bulletins"]
 
 
 def _pairs():
