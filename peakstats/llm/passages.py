@@ -4,10 +4,12 @@ Of a passage that several documents share, the document with the smallest id kee
 count from ``window`` consecutive words on. The work follows the repeated text, not all pairs:
 
 1. Every window names one short phrase inside it, that with the smallest hash. Equal windows name
-   equal phrases, so a window can only repeat if its phrase was named by two documents.
-2. Documents with such phrases compile them, a slice of documents at a time, into an Aho-Corasick
-   automaton with one letter per word. Streaming the slice's texts through it finds every place
-   of a phrase; the windows around those places are confirmed by counting equal ones.
+   equal phrases, so a window can only repeat if its phrase was named by two documents. Where the
+   surroundings of a phrase, as far as any window around it reaches, also stand in an earlier
+   document, all windows there repeat: this settles copies with one row for some twenty words.
+2. The words of all other recurring phrases go to the documents that named them. Each slice of
+   documents compiles its phrases into Aho-Corasick automata, a bounded number in each, and streams
+   its texts through them to find every place. The windows around are confirmed by counting equal ones.
 3. Confirmed windows go back to the documents that hold them later than others, which drop the
    words under them.
 
@@ -16,21 +18,24 @@ A frequent phrase or window is pre-aggregated before each shuffle, so it never g
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from peakstats.llm.storage import staged
-from peakstats.llm.words import Words, run_hashes, text_slices, words_of
+from peakstats.llm.words import Words, mix, run_hashes, span_hashes, text_slices, words_of
 
 PHRASE = 8  # words of the phrase that a window names
-PART = 1 << 20  # words that share an automaton: there are only 1,110,016 letters
+SHARD = 1 << 14  # phrases of one automaton
+LONG = 64  # bytes of a word that a phrase spells out
 
 
 def _whole(words: Words, length: int) -> np.ndarray:
@@ -50,30 +55,43 @@ def _named(phrases: np.ndarray, whole: np.ndarray, window: int, phrase: int) ->
     return np.unique(np.concatenate(places))
 
 
-def _letters(values: np.ndarray) -> str:
-    """Small numbers as a text with one character each (surrogates are left out)."""
-    return (values + np.where(values < 0xD000, 0x100, 0x1000)).astype("<u4").tobytes().decode("utf-32-le")
+def _surroundings(words: Words, hashes: np.ndarray, window: int, phrase: int) -> np.ndarray:
+    """For each place a hash of all that windows around a phrase there can see of their text."""
+    owner, at = words.owner(), np.arange(len(hashes))
+    first = np.maximum(words.bounds[owner], at - (window - phrase))
+    last = np.minimum(words.bounds[owner + 1], at + window)
+    reach = (at - first).astype(np.uint64) * np.uint64(1 << 32) + (last - at).astype(np.uint64)
+    return mix(span_hashes(hashes, first, last) ^ mix(reach))
 
 
-def _around_repeats(hashes: np.ndarray, phrases: np.ndarray, repeated: np.ndarray, window: int, phrase: int) -> np.ndarray:
-    """Which places of a slice begin a window that holds a repeated phrase."""
-    begins = np.zeros(len(hashes) + 1, np.int32)
-    for low in range(0, len(phrases), PART):
-        own = phrases[low:low + PART]
-        _, first = np.unique(own, return_index=True)
-        first = first[np.isin(own[first], repeated)]
-        if not len(first):
-            continue
-        # Parts overlap by less than a phrase, so each phrase lies whole in exactly one.
-        text = _letters(np.unique(hashes[low:low + len(own) + phrase - 1], return_inverse=True)[1])
+def _spelled(texts: Iterable[bytes]) -> str:
+    """The words of some texts with a space around each. Very long words stand as a digest."""
+    words = [word for text in texts for word in text.split()]  # bytes split at ASCII white space
+    if words and max(map(len, words)) > LONG:
+        words = [w if len(w) <= LONG else hashlib.blake2b(w, digest_size=16).hexdigest().encode() for w in words]
+    return b" ".join([b"", *words, b""]).decode()
+
+
+def _places(spelled: str, phrases: Sequence[str], phrase: int) -> np.ndarray:
+    """Where the phrases stand in a text, both as ``_spelled``: the number of their first word."""
+    spaces = np.flatnonzero(np.frombuffer(spelled.encode("utf-32-le"), "<u4") == 0x20)
+    found = [np.zeros(0, np.int64)]
+    for low in range(0, len(phrases), SHARD):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for at in first.tolist():
-            automaton.add_word(text[at:at + phrase])
+        for words in phrases[low:low + SHARD]:
+            automaton.add_word(words)
         automaton.make_automaton()
-        ends = low + np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
-        np.add.at(begins, np.maximum(ends + 1 - window, 0), 1)
-        np.add.at(begins, ends - phrase + 2, -1)
-    return np.cumsum(begins[:-1]) > 0
+        ends = np.fromiter((end for end, _ in automaton.iter(spelled)), np.int64)
+        found.append(np.searchsorted(spaces, ends) - phrase)
+    return np.concatenate(found)
+
+
+def _around(places: np.ndarray, count: int, window: int, phrase: int) -> np.ndarray:
+    """Which of ``count`` places begin a window that holds a phrase at one of ``places``."""
+    begins = np.zeros(count + 1, np.int64)
+    np.add.at(begins, np.clip(places - (window - phrase), 0, count), 1)
+    np.add.at(begins, np.minimum(places + 1, count), -1)
+    return np.cumsum(begins)[:count] > 0
 
 
 def _rows(batch: pa.RecordBatch, window: int) -> Iterator[tuple[int, pa.Array, Words, np.ndarray, np.ndarray]]:
@@ -89,6 +107,13 @@ def _lists(batch: pa.RecordBatch, name: str, first: int, count: int) -> tuple[np
     return np.repeat(np.arange(count), sizes), lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
 
 
+def _told(lists: tuple[np.ndarray, np.ndarray], owner: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The places whose value stands in the list of their own text."""
+    places = np.flatnonzero(np.isin(values, lists[1]))
+    told = set(zip(lists[0].tolist(), lists[1].tolist(), strict=True))
+    return places[np.fromiter((pair in told for pair in zip(owner[places].tolist(), values[places].tolist(), strict=True)), bool, len(places))]
+
+
 def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 50,
                     keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and the remaining ``text`` of every document.
@@ -109,42 +134,55 @@ def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
             for first, texts, words, hashes, whole in _rows(batch, window):
                 runs = run_hashes(hashes, phrase)
                 places = _named(runs, whole, window, phrase)
-                pairs = np.unique(np.stack([words.owner()[places].astype(np.uint64), runs[places]]), axis=1)
-                ids = batch.column("doc_id").take(pa.array(first + pairs[0].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(pairs[1].view(np.int64))], names=["doc_id", "phrase"])
+                around = _surroundings(words, hashes, window, phrase)
+                _, distinct = np.unique(around[places] ^ mix(words.owner()[places].astype(np.uint64)), return_index=True)
+                places = places[distinct]
+                content = words.data.tobytes()
+                spelled = [_spelled([content[a:b]]) for a, b in zip(words.starts[places].tolist(), words.ends[places + phrase - 1].tolist(), strict=True)]
+                ids = batch.column("doc_id").take(pa.array(first + words.owner()[places]))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(runs[places].view(np.int64)), pa.array(around[places].view(np.int64)),
+                                                  pa.array(spelled, pa.string())], names=["doc_id", "phrase", "around", "words"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    named = staged(known.mapInArrow(phrases, f"doc_id {id_type}, phrase long"), "phrases")
+    named = staged(known.mapInArrow(phrases, f"doc_id {id_type}, phrase long, around long, words string"), "phrases")
     shared = named.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    by_document = named.join(shared.select("phrase"), "phrase").groupBy("doc_id").agg(F.collect_set("phrase").alias("repeated"))
+    recurring = staged(named.join(shared.select("phrase"), "phrase").drop("phrase"), "recurring")
+    earliest = (recurring.groupBy("around").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                .where("first_id < last_id").select("around", "first_id"))
+    copied = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
+    by_document = staged(recurring.join(earliest, "around", "left").groupBy("doc_id")
+                         .agg(F.collect_set(F.when(~copied, F.col("words"))).alias("repeated"),
+                              F.collect_set(F.when(copied, F.col("around"))).alias("copied")), "places")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts, words, hashes, whole in _rows(batch, window):
-                repeated = np.unique(_lists(batch, "repeated", first, len(texts))[1])
-                places = np.flatnonzero(_around_repeats(hashes, run_hashes(hashes, phrase), repeated, window, phrase)[:len(whole)] & whole)
+                repeated = pc.unique(batch.column("repeated").slice(first, len(texts)).flatten()).to_pylist()
+                places = _places(_spelled(t.as_py().encode() for t in texts), repeated, phrase)
+                settled = _told(_lists(batch, "copied", first, len(texts)), words.owner(), _surroundings(words, hashes, window, phrase))
+                open_ = _around(places, len(whole), window, phrase) & ~_around(settled, len(whole), window, phrase)
+                places = np.flatnonzero(open_ & whole)
                 pairs = np.unique(np.stack([words.owner()[places].astype(np.uint64), run_hashes(hashes, window)[places]]), axis=1)
                 ids = batch.column("doc_id").take(pa.array(first + pairs[0].astype(np.int64)))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(pairs[1].view(np.int64))], names=["doc_id", "window"])
 
-    candidates = staged(known.join(by_document, "doc_id").mapInArrow(windows, f"doc_id {id_type}, window long"), "windows")
+    candidates = staged(known.join(by_document.where(F.size("repeated") > 0), "doc_id").mapInArrow(windows, f"doc_id {id_type}, window long"), "windows")
     confirmed = (candidates.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
                  .where("first_id < last_id").select("window", "first_id"))
     later = (candidates.join(confirmed, "window").where(F.col("doc_id") > F.col("first_id"))
-             .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
+             .groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
+             .join(by_document.where(F.size("copied") > 0).select("doc_id", "copied"), "doc_id", "full"))
 
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts, words, hashes, whole in _rows(batch, window):
-                owner, repeated = _lists(batch, "windows", first, len(texts))
                 counts, covered = np.diff(words.bounds), np.zeros(len(hashes) + window, np.int32)
-                if len(repeated):
-                    runs = run_hashes(hashes, window)
-                    places = np.flatnonzero(whole & np.isin(runs, repeated))
+                repeated, copied = (_lists(batch, c, first, len(texts)) for c in ("windows", "copied"))
+                if len(repeated[1]) or len(copied[1]):
                     # Only what the window's own document was told to drop.
-                    told = set(zip(owner.tolist(), repeated.tolist(), strict=True))
-                    own = words.owner()[places].tolist()
-                    places = places[[pair in told for pair in zip(own, runs[places].tolist(), strict=True)]]
+                    again = _around(_told(copied, words.owner(), _surroundings(words, hashes, window, phrase)), len(whole), window, phrase)
+                    again[_told(repeated, words.owner(), run_hashes(hashes, window))] = True
+                    places = np.flatnonzero(again & whole)
                     np.add.at(covered, places, 1)
                     np.add.at(covered, places + window, -1)
                 gone = np.cumsum(covered)[:len(hashes)] > 0

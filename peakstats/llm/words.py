@@ -110,3 +110,13 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 def _add(left: np.ndarray, right: np.ndarray, shift: int) -> np.ndarray:
     n = min(len(left), len(right))
     return left[:n] + right[:n] * np.uint64(pow(_WORD_STEP, shift, 1 << 64))
+
+
+def span_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The hash of the word hashes from each ``first`` up to, but without, its ``last``. Runs of equal
+    words have equal hashes wherever they stand."""
+    steps = np.full(len(words) + 1, _WORD_STEP, np.uint64)
+    back = np.full(len(words) + 1, pow(_WORD_STEP, -1, 1 << 64), np.uint64)
+    steps[0] = back[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(steps)[:-1], dtype=np.uint64)])
+    return mix((sums[last] - sums[first]) * np.cumprod(back)[first])

@@ -188,11 +188,35 @@ def test_short_words_hash_alike_before_and_after_longer_ones():
     assert before == after
 
 
-def test_repeats_in_a_text_with_over_a_million_different_words():
-    hashes = np.arange(1_200_000, dtype=np.uint64)  # one for each word
-    places = np.array([5, 500_000, passages.PART - 3, 1_199_992])
-    found = passages._around_repeats(hashes, hashes[:-7], hashes[places], 50, 8)
-    assert np.flatnonzero(found).tolist() == [i for p in places.tolist() for i in range(max(0, p - 42), p + 1)]
+def test_automata_find_phrases_in_a_text_with_over_a_million_different_words():
+    text = [f"é{i}" for i in range(1_200_000)]
+    text[7] = "long" * 50
+    places = [5, 500_000, *range(600_000, 600_000 + 2 * passages.SHARD), 1_199_992]
+    spelled = [passages._spelled([" \n".join(text[p:p + 8]).encode()]) for p in places]
+    found = passages._places(passages._spelled(["\t".join(text).encode()]), [*spelled, " é1 é2 é3 é4 é5 é6 é7 é9 "], 8)
+    assert sorted(found.tolist()) == places
+    around = passages._around(np.array([5, 500_000]), 600_000, 50, 8)
+    assert np.flatnonzero(around).tolist() == [*range(6), *range(499_958, 500_001)]
+
+
+def test_copies_with_edits_lose_exactly_their_repeated_passages(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(600)]
+    texts = []
+    for _ in range(40):  # copies cut and edited here and there
+        low = rng.randrange(300)
+        own = base[low:low + rng.randrange(40, 400)]
+        for _ in range(rng.choice([0, 0, 1, 3])):
+            own[rng.randrange(len(own))] = f"new{rng.randrange(9)}"
+        texts.append(" ".join(own))
+    first, want = {}, {}
+    for i, own in enumerate(map(words, texts)):
+        gone = [False] * len(own)
+        for k in range(len(own) - 49):
+            if first.setdefault(tuple(own[k:k + 50]), i) < i:
+                gone[k:k + 50] = [True] * 50
+        want[i] = [w for w, g in zip(own, gone, strict=True) if not g]
+    assert {r.doc_id: words(r.text) for r in passages.without_repeats(documents(spark, texts)).collect()} == want
 
 
 def test_phrase_fingerprints_tell_edited_from_other_texts(spark):
