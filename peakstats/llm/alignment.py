@@ -173,7 +173,7 @@ def _read(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(column.to_pylist()), "<u4"), np.append(0, np.cumsum(sizes, dtype=np.int64))
 
 
-def _runs(batch: pa.RecordBatch, most_ids: int = 500_000) -> Iterator[pa.RecordBatch]:
+def _runs(batch: pa.RecordBatch, most_ids: int = 200_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch of staged ids into runs of rows with about ``most_ids`` ids."""
     ends = np.cumsum(pc.binary_length(batch.column("a")).to_numpy() // 4, dtype=np.int64)
     low = 0
@@ -189,7 +189,7 @@ def encode_both(documents: DataFrame, byte_level: str, pieces: bytes, doc_id: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(byte_level, pieces)
         for batch in batches:
-            for first, texts in text_slices(batch.column("text"), 4 << 20):
+            for first, texts in text_slices(batch.column("text"), 1 << 20):
                 a, a_bounds, b, b_bounds = pair.encode(texts)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), _binary(a, a_bounds).cast(pa.binary()),
                                                   _binary(b, b_bounds).cast(pa.binary())], names=["doc_id", "a", "b"])
@@ -227,7 +227,7 @@ def align(documents: DataFrame, byte_level: str, pieces: bytes, doc_id: str = "d
     included), ``count_sum`` (the pairs' corpus-wide counts, added up over the links) and ``groups``,
     such as ``a1,a2|b1;a3|b2,b3``. Null and empty texts, and those that a tokenizer doesn't
     keep byte by byte, have no tokens. Repeated rows count as often as they stand there."""
-    ids = staged(encode_both(documents, byte_level, pieces, doc_id, text), "both-ids")
+    ids = staged(encode_both(documents, byte_level, pieces, doc_id, text), "both-ids", group_bytes=8 << 20)
     table = count_links(ids, byte_level, pieces).toArrow()  # bounded by the vocabularies
     a, b, links = (table.column(c).to_numpy() for c in ("a", "b", "links"))
 

@@ -10,9 +10,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from peakstats.llm import alignment, lexical, tokens, web_archive
+from peakstats.llm import alignment, lexical, storage, tokens, web_archive
 from peakstats.session import new_work_path
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -158,3 +160,18 @@ def test_best_first_search_leaves_most_documents_unscored():
     order = np.lexsort((np.arange(4000), -all_scores))[:10]
     assert found.tolist() == order.tolist() and scores.tolist() == all_scores[order].tolist()
     assert sum(looked) / 2 < 1000
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names the vocabulary files")
+def test_staged_ids_come_in_small_groups(spark, tmp_path, monkeypatch):
+    # Made-up texts, long enough for several groups.
+    monkeypatch.setattr(storage, "new_work_path", lambda spark, purpose: str(tmp_path / purpose))
+    words = F.expr("transform(sequence(1, 900), i -> substr(sha2(concat(id, ' ', i), 256), 1, 3))")
+    texts = spark.range(1500).repartition(1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    content = tokens.read_tokenizer(f"{TOKENIZERS}/byte_bpe_50k.json")
+    with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as file:
+        pieces = file.read()
+    assert alignment.align(texts, content, pieces).where("n_a > 900").count() == 1500
+    for file in (tmp_path / "both-ids").glob("*.parquet"):
+        found = pq.ParquetFile(file).metadata
+        assert max(found.row_group(i).total_byte_size for i in range(found.num_row_groups)) < 16 << 20
