@@ -316,9 +316,10 @@ def sentiment_words_of(posts: DataFrame, labels: DataFrame) -> DataFrame:
     runs = F.regexp_extract_all(F.array_join(pieces, " "), F.lit(r"\p{L}+"), F.lit(0))
     words = few.select("sentiment", F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("word"))
 
+    posts_with_label = {r["sentiment"]: r["count"] for r in few.groupBy("sentiment").count().collect()}
+
     def lean(sentiment: str):
-        posts_with_label = few.where(F.col("sentiment") == sentiment).select(F.count("*")).scalar()
-        return F.log((F.col(sentiment) + 0.5) / (posts_with_label + 1))
+        return F.log((F.col(sentiment) + 0.5) / F.lit(posts_with_label.get(sentiment, 0) + 1))
 
     counts = words.groupBy("word").agg(*[F.count_if(F.col("sentiment") == s).alias(s) for s in ("negative", "neutral", "positive")])
     return counts.withColumn("lean", F.round(lean("positive") - lean("negative"), 6))
