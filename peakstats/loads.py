@@ -103,21 +103,22 @@ def load_feed(rows: DataFrame, name: str, folder: str, repeat: bool = False) ->
     append_new(bad.select(F.to_json(fields, {"ignoreNullFields": "false"}).alias("line"), F.lit(feed.reason).alias("reason")), f"{folder}/quarantine/{name}", "json")
     named = [F.col(c) for c in feed.key] + ([day.alias("day")] if feed.by_day else [])
     keys = good.select(F.to_json(F.struct(*named), {"ignoreNullFields": "false"}).alias("key"), F.col("_load").alias("load_day"),
-                       year_month_text(day).alias("month")).distinct()
+                       year_month_text(day).alias("month")).distinct().persist()  # else the feed is read again for each use
     if not keys.isEmpty():
         merge_latest(keys, f"{folder}/keys/{name}", ["key"], [F.col("load_day").asc_nulls_last()], "month")
         feed.merge(good.select(*rows.columns), f"{folder}/clean/{name}")
         first = spark.read.schema(keys.schema).parquet(f"{folder}/keys/{name}").select("key", "month", F.col("load_day").alias("first"))
-        keys = keys.join(first, ["key", "month"])
+        compared = keys.join(first, ["key", "month"])
     else:
-        keys = keys.withColumn("first", F.col("load_day"))
+        compared = keys.withColumn("first", F.col("load_day"))
     is_new = F.col("load_day").eqNullSafe(F.col("first"))
-    counted = keys.groupBy(F.col("load_day").alias("_day")).agg(F.count_if(is_new).alias("added"), F.count_if(~is_new).alias("replaced"))
+    counted = compared.groupBy(F.col("load_day").alias("_day")).agg(F.count_if(is_new).alias("added"), F.count_if(~is_new).alias("replaced"))
     loads = dated.groupBy(F.col("_load").alias("load_day")).agg(F.count("*").alias("rows"), F.count_if(day.isNull()).alias("rejected"))
     both = loads.join(counted, F.col("load_day").eqNullSafe(F.col("_day")), "left")
     news = both.select(F.lit(name).alias("feed"), "load_day", "rows", "rejected", F.coalesce("added", F.lit(0)).alias("added"),
                        F.coalesce("replaced", F.lit(0)).alias("replaced"))
     merge_latest(news, f"{folder}/loads", ["feed", "load_day"], [F.col("rows").desc()], "feed")
+    keys.unpersist()
 
 
 def load_record(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,5 +80,19 @@ def test_a_load_that_dies_at_any_write_is_taken_up_again(spark, small, tmp_path,
     assert [rows_of(spark.read.parquet(f"{folder}/{t}")) for t in (f"clean/{name}", f"keys/{name}", "loads")] == want
 
 
+def test_a_new_table_takes_its_rows_in_one_pass(spark, tmp_path):
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(60).select("id", (F.col("id") % 3).alias("day")).mapInArrow(count, "id long, day long")
+    sinks.merge_latest(rows, str(tmp_path / "new"), ["id"], [F.col("day").desc()], "day")
+    assert passed.value == 60
+    assert spark.read.parquet(str(tmp_path / "new")).count() == 60
+
+
 def test_feeds_cover_declared_tables():
     assert set(loads.FEEDS) <= set(SCHEMAS)
